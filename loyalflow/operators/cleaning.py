@@ -105,3 +105,70 @@ def clean_offers(promotions: DataFrame) -> DataFrame:
     return promotions.withColumn("_items", items).select(
         "offer_id", "offer_type", "difficulty", "reward", "duration", *flags
     )
+
+
+# Reference SQL (DuckDB) over the raw tables registered as views under their names. The
+# fragments are common table expressions that later reference queries build on.
+
+CLEAN_CUSTOMERS_CTE = """
+kept_profiles AS (
+    SELECT * FROM (SELECT DISTINCT * FROM members) WHERE age IS DISTINCT FROM 118
+),
+income_median AS (
+    SELECT quantile_cont(income, 0.5) AS median_income FROM kept_profiles
+),
+customers_dated AS (
+    SELECT customer_id, age, coalesce(income, median_income) AS income, gender,
+           CASE WHEN joined_yyyymmdd BETWEEN 10000101 AND 99991231
+                THEN CAST(try_strptime(CAST(joined_yyyymmdd AS VARCHAR), '%Y%m%d') AS DATE)
+           END AS joined_on
+    FROM kept_profiles, income_median
+),
+customers AS (
+    SELECT customer_id, age, income, gender, joined_on,
+           CAST(year(joined_on) AS INTEGER) AS member_since,
+           CAST(date_diff('day', joined_on, DATE '2025-09-21') AS INTEGER) AS tenure_days,
+           CASE WHEN age >= 18 AND age < 25 THEN '18-24' WHEN age >= 25 AND age < 35 THEN '25-34'
+                WHEN age >= 35 AND age < 45 THEN '35-44' WHEN age >= 45 AND age < 55 THEN '45-54'
+                WHEN age >= 55 AND age < 65 THEN '55-64' WHEN age >= 65 AND age < 75 THEN '65-74'
+                WHEN age >= 75 AND age < 100 THEN '75+' END AS age_group,
+           CASE WHEN income >= 0 AND income < 40000 THEN '<40K'
+                WHEN income >= 40000 AND income < 60000 THEN '40-60K'
+                WHEN income >= 60000 AND income < 80000 THEN '60-80K'
+                WHEN income >= 80000 AND income < 100000 THEN '80-100K'
+                WHEN income >= 100000 AND income < 120000 THEN '100-120K'
+                WHEN income >= 120000 AND income < 200000 THEN '120K+' END AS income_group
+    FROM customers_dated
+)"""
+
+CLEAN_OFFERS_CTE = """
+offer_lists AS (
+    SELECT *, regexp_replace(channels, '^\\s+|\\s+$', '', 'g') AS s FROM promotions
+),
+offer_items AS (
+    SELECT *,
+           CASE WHEN starts_with(s, '[') AND ends_with(s, ']') AND length(s) >= 2
+                THEN list_transform(
+                    string_split(s[2:length(s) - 1], ','),
+                    lambda x: CASE
+                        WHEN length(regexp_replace(x, '^\\s+|\\s+$', '', 'g')) >= 2
+                         AND ((starts_with(regexp_replace(x, '^\\s+|\\s+$', '', 'g'), '''')
+                               AND ends_with(regexp_replace(x, '^\\s+|\\s+$', '', 'g'), ''''))
+                           OR (starts_with(regexp_replace(x, '^\\s+|\\s+$', '', 'g'), '"')
+                               AND ends_with(regexp_replace(x, '^\\s+|\\s+$', '', 'g'), '"')))
+                        THEN regexp_replace(x, '^\\s+|\\s+$', '', 'g')[2:length(regexp_replace(x, '^\\s+|\\s+$', '', 'g')) - 1]
+                        ELSE regexp_replace(x, '^\\s+|\\s+$', '', 'g') END)
+           END AS items
+    FROM offer_lists
+),
+offers AS (
+    SELECT offer_id, offer_type, difficulty, reward, duration,
+           coalesce(list_contains(items, 'email'), false) AS channel_email,
+           coalesce(list_contains(items, 'mobile'), false) AS channel_mobile,
+           coalesce(list_contains(items, 'web'), false) AS channel_web,
+           coalesce(list_contains(items, 'social'), false) AS channel_social
+    FROM offer_items
+)"""
+
+CLEAN_CUSTOMERS_SQL = f"WITH {CLEAN_CUSTOMERS_CTE} SELECT * FROM customers"
+CLEAN_OFFERS_SQL = f"WITH {CLEAN_OFFERS_CTE} SELECT * FROM offers"

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from loyalflow import vocab
 from loyalflow.functions.rates import pct_or_zero
-from loyalflow.operators.funnel import funnel_counts
+from loyalflow.operators.funnel import conversion_sql, funnel_counts, funnel_sql
+from loyalflow.operators.performance import DEFAULT_COHORT_CTE, JOURNEY_PREFIX_SQL
+from loyalflow.operators.spend import SPEND_SUMMARY_CTE
 from loyalflow.operators.spend import spend_totals
 
 
@@ -151,3 +153,44 @@ def filter_domains(journey: DataFrame, customers: DataFrame) -> DataFrame:
     return listed.unionByName(observed(journey, "offer_type")).unionByName(
         observed(customers, "gender")
     )
+
+
+# Reference SQL (DuckDB) for the default selection: bogo offers to women on Email.
+
+COHORT_PREFIX_SQL = f"{JOURNEY_PREFIX_SQL}, {DEFAULT_COHORT_CTE}"
+FILTER_COHORT_SQL = COHORT_PREFIX_SQL + " SELECT * FROM cohort"
+COHORT_TRANSACTIONS_SQL = COHORT_PREFIX_SQL + """
+    SELECT * FROM purchases p
+    WHERE p.customer_id IN (SELECT customer_id FROM cohort)"""
+COHORT_CUSTOMERS_SQL = f"{COHORT_PREFIX_SQL}, {SPEND_SUMMARY_CTE}" + """
+    SELECT * FROM summary WHERE customer_id IN (SELECT customer_id FROM cohort)"""
+COHORT_KPIS_SQL = COHORT_PREFIX_SQL + """,
+    sales AS (SELECT * FROM purchases WHERE customer_id IN (SELECT customer_id FROM cohort))
+    SELECT coalesce((SELECT CAST(sum(amount) AS DOUBLE) FROM sales), 0.0) AS revenue,
+           (SELECT count(DISTINCT customer_id) FROM cohort) AS customers_reached,
+           CAST((SELECT count(DISTINCT customer_id) FROM cohort) AS DOUBLE)
+               / (SELECT count(*) FROM customers) * 100 AS reach_pct,
+           (SELECT count(*) FROM sales) AS transactions,
+           (SELECT CAST(sum(amount) AS DOUBLE) / count(amount) FROM sales) AS avg_transaction,
+           coalesce((SELECT CAST(count(*) FILTER (WHERE was_completed) AS DOUBLE) / count(*) * 100
+                     FROM cohort), 0.0) AS completion_rate,
+           coalesce((SELECT CAST(count(*) FILTER (WHERE was_viewed) AS DOUBLE) / count(*) * 100
+                     FROM cohort), 0.0) AS view_rate"""
+
+
+_COHORT_SALES = "(SELECT * FROM purchases WHERE customer_id IN (SELECT customer_id FROM cohort))"
+COHORT_FUNNEL_SQL = COHORT_PREFIX_SQL + funnel_sql("cohort", _COHORT_SALES)
+COHORT_FUNNEL_CONVERSION_SQL = COHORT_PREFIX_SQL + conversion_sql(funnel_sql("cohort", _COHORT_SALES))
+FILTER_DOMAINS_SQL = JOURNEY_PREFIX_SQL + """
+    SELECT * FROM (VALUES ('offer_type', 'All', 0), ('gender', 'All', 0), ('age_group', 'All', 0),
+        ('channel', 'All', 0), ('age_group', '18-24', 1), ('age_group', '25-34', 2),
+        ('age_group', '35-44', 3), ('age_group', '45-54', 4), ('age_group', '55-64', 5),
+        ('age_group', '65-74', 6), ('age_group', '75+', 7), ('channel', 'Email', 1),
+        ('channel', 'Mobile', 2), ('channel', 'Web', 3), ('channel', 'Social', 4))
+        AS t(dimension, value, position)
+    UNION ALL
+    SELECT 'offer_type', offer_type, CAST(row_number() OVER (ORDER BY offer_type) AS INTEGER)
+    FROM (SELECT DISTINCT offer_type FROM journey WHERE offer_type IS NOT NULL)
+    UNION ALL
+    SELECT 'gender', gender, CAST(row_number() OVER (ORDER BY gender) AS INTEGER)
+    FROM (SELECT DISTINCT gender FROM customers WHERE gender IS NOT NULL)"""

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from loyalflow import vocab
 from loyalflow.functions.rates import pct_or_zero
 from loyalflow.operators.spend import spend_totals
+from loyalflow.operators.performance import JOURNEY_PREFIX_SQL
 
 CUBE_KEYS = ("offer_type", "gender", "age_group", "channel")
 
@@ -89,3 +90,51 @@ def cohort_cube(journey: DataFrame, purchases: DataFrame, customers: DataFrame)
         pct_or_zero(F.col("completed"), F.col("rows")).alias("completion_rate"),
         pct_or_zero(F.col("viewed"), F.col("rows")).alias("view_rate"),
     )
+
+
+# Reference SQL (DuckDB): every cell evaluated directly from its definition, one filter per
+# cell over the journey, without the expand-and-aggregate plan above.
+
+COHORT_CUBE_SQL = JOURNEY_PREFIX_SQL + """,
+    type_values AS (SELECT 'All' AS v UNION SELECT DISTINCT offer_type FROM journey WHERE offer_type IS NOT NULL),
+    gender_values AS (SELECT 'All' AS v UNION SELECT DISTINCT gender FROM customers WHERE gender IS NOT NULL),
+    age_values AS (SELECT 'All' AS v UNION ALL SELECT unnest(['18-24', '25-34', '35-44', '45-54', '55-64', '65-74', '75+'])),
+    channel_values AS (SELECT unnest(['All', 'Email', 'Mobile', 'Web', 'Social']) AS v),
+    cells AS (
+        SELECT t.v AS offer_type, g.v AS gender, a.v AS age_group, c.v AS channel
+        FROM type_values t, gender_values g, age_values a, channel_values c
+    ),
+    members_of AS (
+        SELECT cells.*, j.customer_id, j.was_viewed, j.was_completed
+        FROM cells JOIN journey j
+          ON (cells.offer_type = 'All' OR j.offer_type = cells.offer_type)
+         AND (cells.gender = 'All' OR j.gender = cells.gender)
+         AND (cells.age_group = 'All' OR j.age_group = cells.age_group)
+         AND (cells.channel = 'All'
+              OR (cells.channel = 'Email' AND j.channel_email)
+              OR (cells.channel = 'Mobile' AND j.channel_mobile)
+              OR (cells.channel = 'Web' AND j.channel_web)
+              OR (cells.channel = 'Social' AND j.channel_social))
+    ),
+    outcomes AS (
+        SELECT offer_type, gender, age_group, channel, count(*) AS n,
+               count(*) FILTER (WHERE was_completed) AS completed,
+               count(*) FILTER (WHERE was_viewed) AS viewed,
+               count(DISTINCT customer_id) AS customers_reached
+        FROM members_of GROUP BY ALL
+    ),
+    reached AS (SELECT DISTINCT offer_type, gender, age_group, channel, customer_id FROM members_of),
+    sales AS (
+        SELECT r.offer_type, r.gender, r.age_group, r.channel,
+               CAST(sum(p.amount) AS DOUBLE) AS revenue, count(p.customer_id) AS transactions,
+               CAST(sum(p.amount) AS DOUBLE) / count(p.amount) AS avg_transaction
+        FROM reached r LEFT JOIN purchases p ON p.customer_id = r.customer_id
+        GROUP BY ALL
+    )
+    SELECT o.offer_type, o.gender, o.age_group, o.channel,
+           coalesce(s.revenue, 0.0) AS revenue, o.customers_reached,
+           CAST(o.customers_reached AS DOUBLE) / (SELECT count(*) FROM customers) * 100 AS reach_pct,
+           s.transactions, s.avg_transaction,
+           CAST(o.completed AS DOUBLE) / o.n * 100 AS completion_rate,
+           CAST(o.viewed AS DOUBLE) / o.n * 100 AS view_rate
+    FROM outcomes o JOIN sales s USING (offer_type, gender, age_group, channel)"""

@@ -99,3 +99,47 @@ def campaign_weeks(transactions: DataFrame, origin: str | dt.date = "2025-03-03"
     return transactions.select(
         "event_id", "ts", "amount", campaign_week(F.col("ts"), origin).alias("week")
     )
+
+
+# Reference SQL (DuckDB) for the parsed log. The payloads carry no double quotes, so
+# turning single quotes into double quotes yields JSON for DuckDB's JSON functions.
+
+PARSED_EVENTS_CTE = r"""
+one_per_event AS (
+    SELECT DISTINCT ON (event_id) * FROM activity ORDER BY event_id
+),
+payloads AS (
+    SELECT *,
+           regexp_replace(regexp_replace(regexp_replace(replace(value, '''', '"'),
+               '\bNone\b', 'null', 'g'), '\bTrue\b', 'true', 'g'), '\bFalse\b', 'false', 'g') AS j
+    FROM one_per_event
+),
+valid AS (
+    SELECT *, CASE WHEN json_valid(j) THEN j END AS json_value FROM payloads
+),
+checked AS (
+    SELECT *,
+           coalesce(json_value IS NULL OR json_type(json_value) <> 'OBJECT'
+                    OR NOT regexp_matches(value, '^\s*\{[\s\S]*\}\s*$'), true) AS is_malformed
+    FROM valid
+),
+events AS (
+    SELECT event_id, customer_id, event, ts,
+           CASE WHEN NOT is_malformed THEN TRY_CAST(json_extract_string(json_value, '$.offer_id') AS BIGINT) END AS offer_id,
+           CASE WHEN NOT is_malformed THEN TRY_CAST(json_extract_string(json_value, '$.amount') AS DOUBLE) END AS amount,
+           CASE WHEN NOT is_malformed THEN TRY_CAST(json_extract_string(json_value, '$.reward') AS INTEGER) END AS reward,
+           is_malformed,
+           CASE event WHEN 'offer received' THEN 'received' WHEN 'offer viewed' THEN 'viewed'
+                      WHEN 'offer completed' THEN 'completed' WHEN 'transaction' THEN 'transaction' END AS kind
+    FROM checked
+)"""
+
+CAMPAIGN_WEEKS_CTE = """
+event_weeks AS (
+    SELECT event_id, ts, amount,
+           CAST(floor(date_diff('day', DATE '2025-03-03', CAST(ts AS DATE)) / 7) + 1 AS INTEGER) AS week
+    FROM events WHERE kind = 'transaction'
+)"""
+
+SPLIT_EVENT_LOG_SQL = f"WITH {PARSED_EVENTS_CTE} SELECT * FROM events"
+CAMPAIGN_WEEKS_SQL = f"WITH {PARSED_EVENTS_CTE}, {CAMPAIGN_WEEKS_CTE} SELECT * FROM event_weeks"

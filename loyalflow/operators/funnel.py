@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from loyalflow import vocab
 from loyalflow.functions.rates import pct
+from loyalflow.operators.cleaning import CLEAN_CUSTOMERS_CTE, CLEAN_OFFERS_CTE
+from loyalflow.operators.events import PARSED_EVENTS_CTE
+from loyalflow.operators.journey import EVENT_JOURNEY_CTE
+from loyalflow.operators.performance import JOURNEY_PREFIX_SQL
 
 
 def _stack_stages(counts: DataFrame) -> DataFrame:
@@ -56,3 +60,34 @@ def stage_counts_by_kind(events: DataFrame) -> DataFrame:
         ]
     )
     return _stack_stages(counts)
+
+
+
+# Reference SQL (DuckDB) for the funnel reports.
+
+def funnel_sql(rows: str, sales: str) -> str:
+    """The four stages over journey-like ``rows`` and purchase-like ``sales``."""
+    return f"""
+    SELECT * FROM (VALUES
+        ('Offer Received', 1, (SELECT count(*) FROM {rows})),
+        ('Offer Viewed', 2, (SELECT count(*) FROM {rows} WHERE was_viewed)),
+        ('Offer Completed', 3, (SELECT count(*) FROM {rows} WHERE was_completed)),
+        ('Transaction Made', 4, (SELECT count(*) FROM {sales}))
+    ) AS t(stage, stage_order, count)"""
+
+
+def conversion_sql(funnel: str) -> str:
+    return f"""
+    SELECT stage, stage_order, count,
+           CASE WHEN first_value(count) OVER (ORDER BY stage_order) > 0
+                THEN CAST(count AS DOUBLE) / first_value(count) OVER (ORDER BY stage_order) * 100
+           END AS conversion_pct
+    FROM ({funnel})"""
+
+
+FUNNEL_SQL = JOURNEY_PREFIX_SQL + funnel_sql("journey", "purchases")
+FUNNEL_CONVERSION_SQL = JOURNEY_PREFIX_SQL + conversion_sql(funnel_sql("journey", "purchases"))
+FUNNEL_FROM_EVENTS_SQL = (
+    f"WITH {CLEAN_CUSTOMERS_CTE}, {CLEAN_OFFERS_CTE}, {PARSED_EVENTS_CTE}, {EVENT_JOURNEY_CTE}"
+    + funnel_sql("event_journey", "(SELECT * FROM events WHERE kind = 'transaction')")
+)

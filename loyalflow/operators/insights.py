@@ -10,6 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loyalflow.operators.kpis import VIEW_COMPLETION_GAP_SQL
+from loyalflow.operators.performance import CHANNEL_PERFORMANCE_SQL, OFFER_TYPE_PERFORMANCE_SQL
+from loyalflow.operators.spend import DORMANT_COUNT_SQL, SEGMENT_REVENUE_SQL
+
 
 def best_offer_type(type_perf: DataFrame) -> DataFrame:
     return (
@@ -127,3 +131,27 @@ def recommendations(
         F.concat_ws(" ", F.col("subject"), F.format_number(F.col("value"), 1)),
     )
     return rows.withColumn("message", message)
+
+
+# Reference SQL (DuckDB) for the findings.
+
+BEST_OFFER_TYPE_SQL = f"""
+    SELECT offer_type, completion_rate FROM ({OFFER_TYPE_PERFORMANCE_SQL})
+    ORDER BY completion_rate DESC, offer_type LIMIT 1"""
+WORST_OFFER_TYPE_SQL = f"""
+    SELECT offer_type, completion_rate FROM ({OFFER_TYPE_PERFORMANCE_SQL})
+    ORDER BY completion_rate, offer_type LIMIT 1"""
+BEST_CHANNEL_SQL = f"""
+    SELECT channel, completion_rate FROM ({CHANNEL_PERFORMANCE_SQL})
+    ORDER BY completion_rate DESC, channel LIMIT 1"""
+TOP_SEGMENT_SQL = f"""
+    SELECT segment, total_spend FROM ({SEGMENT_REVENUE_SQL})
+    ORDER BY total_spend DESC, segment_order LIMIT 1"""
+INSIGHTS_SQL = f"""
+    SELECT 1 AS position, 'top_offer_type' AS insight, offer_type AS subject, completion_rate AS value
+    FROM ({BEST_OFFER_TYPE_SQL})
+    UNION ALL SELECT 2, 'best_channel', channel, completion_rate FROM ({BEST_CHANNEL_SQL})
+    UNION ALL SELECT 3, 'top_segment', segment, CAST(total_spend AS DOUBLE) FROM ({TOP_SEGMENT_SQL})
+    UNION ALL SELECT 4, 'view_completion_gap', NULL, gap FROM ({VIEW_COMPLETION_GAP_SQL})
+    UNION ALL SELECT 5, 'dormant_customers', NULL, CAST(dormant AS DOUBLE) FROM ({DORMANT_COUNT_SQL})
+    UNION ALL SELECT 6, 'weakest_offer_type', offer_type, completion_rate FROM ({WORST_OFFER_TYPE_SQL})"""

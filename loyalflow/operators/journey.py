@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loyalflow.operators.cleaning import CLEAN_CUSTOMERS_CTE, CLEAN_OFFERS_CTE
+from loyalflow.operators.events import PARSED_EVENTS_CTE
+
 JOURNEY_COLUMNS = (
     "customer_id",
     "offer_id",
@@ -96,3 +99,40 @@ def build_journey_from_events(
     """The journey built from the event log: one row per receipt, keyed by event_id."""
     out = attach_offers(attach_demographics(exposures_from_events(events), customers), offers)
     return out.select("event_id", *JOURNEY_COLUMNS, "received_at")
+
+
+# Reference SQL (DuckDB): the journey from deliveries, built on the clean dimensions.
+
+def _journey_select(facts: str, extra: str = "") -> str:
+    return f"""
+    SELECT {extra} f.customer_id, f.offer_id, o.offer_type, c.gender, c.age, c.age_group,
+           c.income, c.income_group, f.was_viewed, f.was_completed, o.channel_email,
+           o.channel_mobile, o.channel_web, o.channel_social
+    FROM {facts} f
+    LEFT JOIN customers c ON c.customer_id = f.customer_id
+    LEFT JOIN offers o ON o.offer_id = f.offer_id"""
+
+
+JOURNEY_CTE = f"journey AS ({_journey_select('deliveries')})"
+
+EVENT_JOURNEY_CTE = """
+receipts AS (
+    SELECT r.event_id, r.customer_id, r.offer_id, r.ts AS received_at,
+           EXISTS (SELECT 1 FROM events v WHERE v.kind = 'viewed' AND v.customer_id = r.customer_id
+                   AND v.offer_id = r.offer_id) AS was_viewed,
+           EXISTS (SELECT 1 FROM events v WHERE v.kind = 'completed' AND v.customer_id = r.customer_id
+                   AND v.offer_id = r.offer_id) AS was_completed
+    FROM events r WHERE r.kind = 'received'
+),
+event_journey AS (""" + _journey_select("receipts", "f.event_id, f.received_at,") + ")"
+
+
+BUILD_JOURNEY_SQL = f"WITH {CLEAN_CUSTOMERS_CTE}, {CLEAN_OFFERS_CTE}, {JOURNEY_CTE} SELECT * FROM journey"
+EVENT_JOURNEY_PREFIX_SQL = (
+    f"WITH {CLEAN_CUSTOMERS_CTE}, {CLEAN_OFFERS_CTE}, {PARSED_EVENTS_CTE}, {EVENT_JOURNEY_CTE}"
+)
+BUILD_JOURNEY_FROM_EVENTS_SQL = EVENT_JOURNEY_PREFIX_SQL + """
+    SELECT event_id, customer_id, offer_id, offer_type, gender, age, age_group, income, income_group,
+           was_viewed, was_completed, channel_email, channel_mobile, channel_web, channel_social,
+           received_at
+    FROM event_journey"""

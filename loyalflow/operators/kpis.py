@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loyalflow.functions.rates import pct_or_zero
+from loyalflow.operators.cleaning import CLEAN_CUSTOMERS_CTE, CLEAN_OFFERS_CTE
+from loyalflow.operators.events import PARSED_EVENTS_CTE
+from loyalflow.operators.journey import EVENT_JOURNEY_CTE
+from loyalflow.operators.spend import SPEND_PREFIX_SQL
 
 KPI_COLUMNS = (
     "total_revenue",
@@ -80,3 +84,33 @@ def kpis_from_events(customers: DataFrame, events: DataFrame, journey: DataFrame
         .select("customer_id")
     )
     return _kpi_row(customers, journey, sales, "amount", active)
+
+
+# Reference SQL (DuckDB) for the KPI records.
+
+GLOBAL_KPIS_SQL = SPEND_PREFIX_SQL + """
+    SELECT coalesce((SELECT CAST(sum(amount) AS DOUBLE) FROM purchases), 0.0) AS total_revenue,
+           (SELECT count(*) FROM customers) AS total_customers,
+           (SELECT count(*) FROM purchases) AS total_transactions,
+           coalesce((SELECT CAST(count(*) FILTER (WHERE was_completed) AS DOUBLE) / count(*) * 100
+                     FROM journey), 0.0) AS completion_rate,
+           coalesce((SELECT CAST(count(*) FILTER (WHERE was_viewed) AS DOUBLE) / count(*) * 100
+                     FROM journey), 0.0) AS view_rate,
+           (SELECT CAST(sum(amount) AS DOUBLE) / count(amount) FROM purchases) AS avg_transaction,
+           (SELECT count(DISTINCT customer_id) FROM summary WHERE total_spend > 0) AS active_customers"""
+VIEW_COMPLETION_GAP_SQL = f"""
+    SELECT view_rate, completion_rate, view_rate - completion_rate AS gap
+    FROM ({GLOBAL_KPIS_SQL})"""
+RAW_TO_KPIS_SQL = f"WITH {CLEAN_CUSTOMERS_CTE}, {CLEAN_OFFERS_CTE}, {PARSED_EVENTS_CTE}, {EVENT_JOURNEY_CTE}," + """
+    sales AS (SELECT * FROM events WHERE kind = 'transaction')
+    SELECT coalesce((SELECT sum(amount) FROM sales), 0.0) AS total_revenue,
+           (SELECT count(*) FROM customers) AS total_customers,
+           (SELECT count(*) FROM sales) AS total_transactions,
+           coalesce((SELECT CAST(count(*) FILTER (WHERE was_completed) AS DOUBLE) / count(*) * 100
+                     FROM event_journey), 0.0) AS completion_rate,
+           coalesce((SELECT CAST(count(*) FILTER (WHERE was_viewed) AS DOUBLE) / count(*) * 100
+                     FROM event_journey), 0.0) AS view_rate,
+           (SELECT sum(amount) / count(amount) FROM sales) AS avg_transaction,
+           (SELECT count(*) FROM (SELECT customer_id FROM sales GROUP BY customer_id
+                                  HAVING sum(amount) > 0) s
+            WHERE s.customer_id IN (SELECT customer_id FROM customers)) AS active_customers"""

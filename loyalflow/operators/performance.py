@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from loyalflow import vocab
 from loyalflow.functions.rates import pct, round_exact_half_even, round_scaled_half_even
+from loyalflow.operators.cleaning import CLEAN_CUSTOMERS_CTE, CLEAN_OFFERS_CTE
+from loyalflow.operators.journey import EVENT_JOURNEY_PREFIX_SQL, JOURNEY_CTE
 
 
 def _outcome_counts() -> list:
@@ -117,3 +119,76 @@ def low_income_completion(journey: DataFrame, threshold: float = 60_000) -> Data
         )
     )
     return out.withColumn("completion_rate", pct(F.col("completed"), F.col("received")))
+
+
+# Reference SQL (DuckDB) over the raw tables registered as views under their names.
+
+JOURNEY_PREFIX_SQL = f"WITH {CLEAN_CUSTOMERS_CTE}, {CLEAN_OFFERS_CTE}, {JOURNEY_CTE}"
+DEFAULT_COHORT_CTE = (
+    "cohort AS (SELECT * FROM journey WHERE offer_type = 'bogo' AND gender = 'F' AND channel_email)"
+)
+
+
+def outcome_sql(source: str, key: str, where: str = "TRUE") -> str:
+    """Received, viewed, completed and unrounded rates per ``key`` of ``source``."""
+    return f"""
+    SELECT {key}, count(*) AS received,
+           count(*) FILTER (WHERE was_viewed) AS viewed,
+           count(*) FILTER (WHERE was_completed) AS completed,
+           CAST(count(*) FILTER (WHERE was_viewed) AS DOUBLE) / count(*) * 100 AS view_rate,
+           CAST(count(*) FILTER (WHERE was_completed) AS DOUBLE) / count(*) * 100 AS completion_rate
+    FROM {source} WHERE {where} GROUP BY {key}"""
+
+
+def channel_sql(source: str) -> str:
+    parts = [
+        f"""SELECT '{name}' AS channel,
+               count(*) FILTER (WHERE coalesce({flag}, false)) AS offers_sent,
+               count(*) FILTER (WHERE coalesce({flag}, false) AND was_completed) AS completions
+           FROM {source}"""
+        for name, flag in vocab.CHANNEL_FLAG.items()
+    ]
+    return f"""
+    SELECT channel, offers_sent, completions,
+           CASE WHEN offers_sent = 0 THEN 0.0
+                ELSE CAST(printf('%.1f', CAST(completions AS DOUBLE) / offers_sent * 100) AS DOUBLE)
+           END AS completion_rate
+    FROM ({' UNION ALL '.join(parts)})"""
+
+
+OFFER_TYPE_PERFORMANCE_SQL = JOURNEY_PREFIX_SQL + outcome_sql("journey", "offer_type", "offer_type IS NOT NULL")
+OFFER_PERFORMANCE_SQL = JOURNEY_PREFIX_SQL + outcome_sql("journey", "offer_id, offer_type")
+CHANNEL_PERFORMANCE_SQL = JOURNEY_PREFIX_SQL + channel_sql("journey")
+OFFER_MIX_SHARE_SQL = JOURNEY_PREFIX_SQL + f""", perf AS ({outcome_sql("journey", "offer_type", "offer_type IS NOT NULL")})
+    SELECT offer_type, received, CAST(received AS DOUBLE) / sum(received) OVER () * 100 AS share_pct FROM perf"""
+CHANNEL_MIX_SHARE_SQL = JOURNEY_PREFIX_SQL + f""", perf AS ({channel_sql("journey")})
+    SELECT channel, offers_sent,
+           CASE WHEN sum(offers_sent) OVER () > 0
+                THEN CAST(offers_sent AS DOUBLE) / sum(offers_sent) OVER () * 100 END AS share_pct
+    FROM perf"""
+LOW_INCOME_COMPLETION_SQL = JOURNEY_PREFIX_SQL + """
+    SELECT CASE WHEN income < 60000 THEN 'below' ELSE 'at_or_above' END AS side,
+           count(*) AS received, count(*) FILTER (WHERE was_completed) AS completed,
+           CAST(count(*) FILTER (WHERE was_completed) AS DOUBLE) / count(*) * 100 AS completion_rate
+    FROM journey WHERE income IS NOT NULL GROUP BY 1"""
+COHORT_OFFER_TYPE_PERFORMANCE_SQL = (
+    JOURNEY_PREFIX_SQL + f", {DEFAULT_COHORT_CTE}" + outcome_sql("cohort", "offer_type", "offer_type IS NOT NULL")
+)
+OFFER_TYPE_REPORT_SQL = JOURNEY_PREFIX_SQL + f", {DEFAULT_COHORT_CTE}, perf AS (" + outcome_sql(
+    "cohort", "offer_type", "offer_type IS NOT NULL"
+) + """)
+    SELECT offer_type, received, viewed, completed,
+           round_even(view_rate * 10, 0) / 10 AS view_rate,
+           round_even(completion_rate * 10, 0) / 10 AS completion_rate
+    FROM perf"""
+COHORT_OFFER_MIX_SQL = JOURNEY_PREFIX_SQL + f", {DEFAULT_COHORT_CTE}" + """
+    SELECT offer_type, count(*) AS received,
+           CAST(count(*) AS DOUBLE) / sum(count(*)) OVER () * 100 AS share_pct
+    FROM cohort WHERE offer_type IS NOT NULL GROUP BY offer_type"""
+APPROX_REACH_EXACT_SQL = JOURNEY_PREFIX_SQL + """
+    SELECT offer_type, count(*) AS received, count(DISTINCT customer_id) AS approx_customers
+    FROM journey WHERE offer_type IS NOT NULL GROUP BY offer_type"""
+OFFER_TYPE_PERFORMANCE_FROM_EVENTS_SQL = EVENT_JOURNEY_PREFIX_SQL + outcome_sql(
+    "event_journey", "offer_type", "offer_type IS NOT NULL"
+)
+CHANNEL_PERFORMANCE_FROM_EVENTS_SQL = EVENT_JOURNEY_PREFIX_SQL + channel_sql("event_journey")

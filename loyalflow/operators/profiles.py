@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from loyalflow import vocab
 from loyalflow.functions.bands import label_position
 from loyalflow.operators.performance import share_of_total
+from loyalflow.operators.cohort import COHORT_PREFIX_SQL
+from loyalflow.operators.spend import SPEND_SUMMARY_CTE
 
 
 def age_profile(cohort_rows: DataFrame, labels=vocab.AGE_LABELS) -> DataFrame:
@@ -101,3 +103,44 @@ def largest_age_cohort(customers: DataFrame, span: int = 2, labels=vocab.AGE_LAB
         .limit(1)
         .select("first_band", "last_band", F.col("customers").cast("long").alias("customers"))
     )
+
+
+# Reference SQL (DuckDB) for the default selection (bogo offers to women on Email).
+
+AGE_PROFILE_SQL = COHORT_PREFIX_SQL + """
+    SELECT age_group,
+           CASE age_group WHEN '18-24' THEN 1 WHEN '25-34' THEN 2 WHEN '35-44' THEN 3
+               WHEN '45-54' THEN 4 WHEN '55-64' THEN 5 WHEN '65-74' THEN 6 WHEN '75+' THEN 7 END AS band_order,
+           count(DISTINCT customer_id) AS customers,
+           avg(CAST(was_completed AS INTEGER)) AS completion_rate,
+           avg(CAST(was_completed AS INTEGER)) * 100 AS completion_pct
+    FROM cohort WHERE age_group IS NOT NULL GROUP BY age_group"""
+GENDER_PROFILE_SQL = COHORT_PREFIX_SQL + """
+    SELECT gender, count(DISTINCT customer_id) AS customers
+    FROM cohort WHERE gender IS NOT NULL GROUP BY gender"""
+GENDER_SHARE_SQL = f"""
+    SELECT gender, customers, CAST(customers AS DOUBLE) / sum(customers) OVER () * 100 AS share_pct
+    FROM ({GENDER_PROFILE_SQL})"""
+INCOME_PROFILE_SQL = COHORT_PREFIX_SQL + """
+    SELECT income_group,
+           CASE income_group WHEN '<40K' THEN 1 WHEN '40-60K' THEN 2 WHEN '60-80K' THEN 3
+               WHEN '80-100K' THEN 4 WHEN '100-120K' THEN 5 WHEN '120K+' THEN 6 END AS band_order,
+           count(DISTINCT customer_id) AS customers
+    FROM cohort WHERE income_group IS NOT NULL GROUP BY income_group"""
+INCOME_SPEND_POINTS_SQL = f"{COHORT_PREFIX_SQL}, {SPEND_SUMMARY_CTE}" + """
+    SELECT customer_id, income, total_spend, segment, num_transactions, age, gender
+    FROM summary
+    WHERE customer_id IN (SELECT customer_id FROM cohort)
+      AND income IS NOT NULL AND total_spend IS NOT NULL AND age IS NOT NULL"""
+LARGEST_AGE_COHORT_SQL = COHORT_PREFIX_SQL + """,
+    bands AS (
+        SELECT b.label, b.pos, count(c.customer_id) AS n
+        FROM (VALUES ('18-24', 1), ('25-34', 2), ('35-44', 3), ('45-54', 4), ('55-64', 5),
+                     ('65-74', 6), ('75+', 7)) AS b(label, pos)
+        LEFT JOIN customers c ON c.age_group = b.label
+        GROUP BY b.label, b.pos
+    )
+    SELECT a.label AS first_band, b.label AS last_band, a.n + b.n AS customers
+    FROM bands a JOIN bands b ON b.pos = a.pos + 1
+    ORDER BY customers DESC, a.pos
+    LIMIT 1"""

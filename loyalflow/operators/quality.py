@@ -11,6 +11,8 @@ from loyalflow import vocab
 from loyalflow.functions.dates import as_date_literal, parse_yyyymmdd
 from loyalflow.functions.payloads import parse_payload
 from loyalflow.operators.events import event_kind
+from loyalflow.operators.cleaning import CLEAN_CUSTOMERS_CTE, CLEAN_OFFERS_CTE
+from loyalflow.operators.events import PARSED_EVENTS_CTE
 
 
 def _distinct_ids_where(test, id_col: str = "customer_id"):
@@ -110,3 +112,40 @@ def journey_orphan_report(deliveries: DataFrame, customers: DataFrame, offers: D
         F.count_if(F.col("was_completed") & ~F.col("was_viewed")).alias("completed_without_view"),
         F.count_distinct("customer_id").alias("distinct_customers"),
     )
+
+
+# Reference SQL (DuckDB) for the quality reports.
+
+RAW_PROFILE_QUALITY_REPORT_SQL = """
+    SELECT count(*) AS rows,
+           count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM members)) AS repeated_rows,
+           count(DISTINCT customer_id) FILTER (WHERE age = 118) AS placeholder_age,
+           count(DISTINCT customer_id) FILTER (WHERE income IS NULL) AS missing_income,
+           count(DISTINCT customer_id) FILTER (WHERE gender IS NULL) AS missing_gender,
+           count(DISTINCT customer_id) FILTER (WHERE age IS NULL) AS missing_age,
+           count(DISTINCT customer_id) FILTER (WHERE joined_yyyymmdd IS NULL) AS missing_join_date,
+           count(DISTINCT customer_id) FILTER (
+               WHERE joined_yyyymmdd IS NOT NULL
+                 AND NOT (joined_yyyymmdd BETWEEN 10000101 AND 99991231
+                          AND try_strptime(CAST(joined_yyyymmdd AS VARCHAR), '%Y%m%d') IS NOT NULL)
+           ) AS invalid_join_date,
+           count(DISTINCT customer_id) FILTER (WHERE age <> 118 AND (age < 18 OR age >= 100)) AS unbanded_age,
+           count(DISTINCT customer_id) FILTER (WHERE income < 0 OR income >= 200000) AS unbanded_income
+    FROM members"""
+EVENT_LOG_QUALITY_REPORT_SQL = f"WITH {PARSED_EVENTS_CTE}" + """,
+    arrivals AS (SELECT DISTINCT ON (event_id) event_id, ingested_at FROM activity ORDER BY event_id)
+    SELECT (SELECT count(*) FROM activity) AS rows,
+           (SELECT count(*) - count(DISTINCT event_id) FROM activity) AS repeated_rows,
+           count(*) FILTER (WHERE is_malformed) AS malformed,
+           count(*) FILTER (WHERE kind IS NULL) AS unknown_kind,
+           count(*) FILTER (WHERE ts IS NULL) AS null_ts,
+           count(*) FILTER (WHERE ts < TIMESTAMP '2025-03-03 00:00:00') AS before_origin,
+           count(*) FILTER (WHERE a.ingested_at > e.ts + INTERVAL 24 HOUR) AS late
+    FROM events e JOIN arrivals a USING (event_id)"""
+JOURNEY_ORPHAN_REPORT_SQL = f"WITH {CLEAN_CUSTOMERS_CTE}, {CLEAN_OFFERS_CTE}" + """
+    SELECT count(*) AS rows,
+           count(*) FILTER (WHERE customer_id NOT IN (SELECT customer_id FROM customers)) AS unknown_customer,
+           count(*) FILTER (WHERE offer_id NOT IN (SELECT offer_id FROM offers)) AS unknown_offer,
+           count(*) FILTER (WHERE was_completed AND NOT was_viewed) AS completed_without_view,
+           count(DISTINCT customer_id) AS distinct_customers
+    FROM deliveries"""

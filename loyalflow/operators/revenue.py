@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loyalflow.operators.events import CAMPAIGN_WEEKS_CTE, PARSED_EVENTS_CTE
+
 
 def weekly_revenue(purchases: DataFrame) -> DataFrame:
     """Revenue per week with at least one purchase row, ascending (refunds signed).
@@ -39,3 +41,21 @@ def revenue_trend(weekly: DataFrame, periods: int = 3) -> DataFrame:
     return weekly.select(
         "week", "revenue", F.avg(F.col("revenue").cast("double")).over(frame).alias("trend")
     ).orderBy("week")
+
+
+# Reference SQL (DuckDB) for the revenue series.
+
+WEEKLY_REVENUE_SQL = """
+    SELECT week, coalesce(sum(amount), CAST(0 AS DECIMAL(22, 2))) AS revenue
+    FROM purchases GROUP BY week"""
+REVENUE_TREND_SQL = f"""
+    SELECT week, revenue,
+           avg(CAST(revenue AS DOUBLE)) OVER (ORDER BY week ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS trend
+    FROM ({WEEKLY_REVENUE_SQL})"""
+WEEKLY_REVENUE_FROM_EVENTS_SQL = f"WITH {PARSED_EVENTS_CTE}, {CAMPAIGN_WEEKS_CTE}" + """
+    SELECT week, coalesce(sum(amount), 0.0) AS revenue, count(*) AS transactions
+    FROM event_weeks WHERE week IS NOT NULL GROUP BY week"""
+ROLLING_REVENUE_FROM_EVENTS_SQL = f"""
+    SELECT week, revenue,
+           avg(revenue) OVER (ORDER BY week ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS trend
+    FROM ({WEEKLY_REVENUE_FROM_EVENTS_SQL})"""

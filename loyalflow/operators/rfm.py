@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from loyalflow import vocab
 from loyalflow.functions.dates import as_date_literal
 from loyalflow.functions.quantiles import exact_quantiles_by
+from loyalflow.operators.cleaning import CLEAN_CUSTOMERS_CTE
+from loyalflow.operators.events import PARSED_EVENTS_CTE
 
 
 def _score(value: Column, low: Column, high: Column, reverse: bool = False) -> Column:
@@ -89,3 +91,37 @@ def rfm_segment_revenue(rfm: DataFrame) -> DataFrame:
     return rfm.groupBy("rfm_segment").agg(
         F.count(F.lit(1)).alias("customers"), F.sum("monetary").alias("monetary")
     )
+
+
+# Reference SQL (DuckDB) for the RFM reports.
+
+RFM_SEGMENTS_SQL = f"WITH {CLEAN_CUSTOMERS_CTE}, {PARSED_EVENTS_CTE}," + """
+    buyers AS (
+        SELECT customer_id,
+               CAST(date_diff('day', max(CAST(ts AS DATE)), DATE '2025-09-21') AS INTEGER) AS recency_days,
+               count(*) AS frequency, coalesce(sum(amount), 0.0) AS monetary
+        FROM events
+        WHERE kind = 'transaction' AND ts IS NOT NULL AND CAST(ts AS DATE) <= DATE '2025-09-21'
+          AND customer_id IN (SELECT customer_id FROM customers)
+        GROUP BY customer_id
+    ),
+    cuts AS (
+        SELECT quantile_cont(recency_days, 0.33) AS r1, quantile_cont(recency_days, 0.66) AS r2,
+               quantile_cont(frequency, 0.33) AS f1, quantile_cont(frequency, 0.66) AS f2,
+               quantile_cont(monetary, 0.33) AS m1, quantile_cont(monetary, 0.66) AS m2
+        FROM buyers
+    ),
+    scored AS (
+        SELECT customer_id, recency_days, frequency, monetary,
+               CASE WHEN recency_days <= r1 THEN 3 WHEN recency_days <= r2 THEN 2 ELSE 1 END AS r_score,
+               CASE WHEN frequency <= f1 THEN 1 WHEN frequency <= f2 THEN 2 ELSE 3 END AS f_score,
+               CASE WHEN monetary <= m1 THEN 1 WHEN monetary <= m2 THEN 2 ELSE 3 END AS m_score
+        FROM buyers, cuts
+    )
+    SELECT *, r_score + f_score + m_score AS rfm_score,
+           CASE WHEN r_score + f_score + m_score <= 4 THEN 'Low Value'
+                WHEN r_score + f_score + m_score <= 7 THEN 'Mid Value' ELSE 'High Value' END AS rfm_segment
+    FROM scored"""
+RFM_SEGMENT_REVENUE_SQL = f"""
+    SELECT rfm_segment, count(*) AS customers, sum(monetary) AS monetary
+    FROM ({RFM_SEGMENTS_SQL}) GROUP BY rfm_segment"""

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from loyalflow import vocab
 from loyalflow.functions.bands import label_position
 from loyalflow.functions.quantiles import approx_quantiles, exact_quantiles
+from loyalflow.operators.performance import JOURNEY_PREFIX_SQL
 
 SUMMARY_COLUMNS = (
     "customer_id",
@@ -119,3 +120,50 @@ def segment_revenue(summary: DataFrame) -> DataFrame:
             "total_spend",
         )
     )
+
+
+# Reference SQL (DuckDB), built on the clean customer table.
+
+SPEND_SUMMARY_CTE = """
+card_totals AS (
+    SELECT customer_id, sum(amount) AS total_spend, count(amount) AS num_transactions,
+           count(*) AS purchase_rows
+    FROM purchases GROUP BY customer_id
+),
+customer_spend AS (
+    SELECT c.*, CAST(coalesce(t.total_spend, 0) AS DECIMAL(22, 2)) AS total_spend,
+           CAST(coalesce(t.num_transactions, 0) AS BIGINT) AS num_transactions
+    FROM customers c LEFT JOIN card_totals t ON t.customer_id = c.customer_id
+),
+spend_cuts AS (
+    SELECT quantile_cont(CAST(total_spend AS DOUBLE), 0.33) AS q33,
+           quantile_cont(CAST(total_spend AS DOUBLE), 0.66) AS q66
+    FROM customer_spend
+),
+summary AS (
+    SELECT customer_id, age, gender, income, age_group, income_group, member_since,
+           total_spend, num_transactions,
+           CASE WHEN CAST(total_spend AS DOUBLE) <= q33 THEN 'Low Value'
+                WHEN CAST(total_spend AS DOUBLE) <= q66 THEN 'Mid Value'
+                ELSE 'High Value' END AS segment
+    FROM customer_spend, spend_cuts
+)"""
+
+
+SPEND_PREFIX_SQL = f"{JOURNEY_PREFIX_SQL}, {SPEND_SUMMARY_CTE}"
+CUSTOMER_SPEND_SUMMARY_SQL = SPEND_PREFIX_SQL + " SELECT * FROM summary"
+SPEND_CUTPOINTS_SQL = SPEND_PREFIX_SQL + " SELECT q33, q66 FROM spend_cuts"
+ACTIVE_CUSTOMERS_SQL = SPEND_PREFIX_SQL + " SELECT * FROM summary WHERE total_spend > 0"
+DORMANT_CUSTOMERS_SQL = SPEND_PREFIX_SQL + """
+    SELECT customer_id, total_spend, num_transactions, age_group, gender
+    FROM summary WHERE NOT (total_spend > 0)"""
+DORMANT_COUNT_SQL = SPEND_PREFIX_SQL + """
+    SELECT count(DISTINCT customer_id) AS customers,
+           count(DISTINCT customer_id) FILTER (WHERE total_spend > 0) AS active,
+           count(DISTINCT customer_id) - count(DISTINCT customer_id) FILTER (WHERE total_spend > 0) AS dormant
+    FROM summary"""
+SEGMENT_REVENUE_SQL = SPEND_PREFIX_SQL + """
+    SELECT segment,
+           CASE segment WHEN 'Low Value' THEN 1 WHEN 'Mid Value' THEN 2 WHEN 'High Value' THEN 3 END AS segment_order,
+           count(*) AS customers, sum(total_spend) AS total_spend
+    FROM summary GROUP BY segment"""

@@ -342,3 +342,11 @@ def recommendations(spark: SparkSession, path: str, threshold: float = 60_000, s
         performance.low_income_completion(c.journey, threshold),
         profiles.largest_age_cohort(c.customers, span),
     )
+
+
+def completion_propensity_model(spark, path):
+    raise NotImplementedError
+
+
+def transaction_conversion_model(spark, path):
+    raise NotImplementedError

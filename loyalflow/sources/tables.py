@@ -90,3 +90,10 @@ def table_row_counts(tables: BaseTables) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# Reference SQL (DuckDB): the row count of every base table.
+
+LOAD_BASE_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS \"table\", count(*) AS rows FROM {name}" for name in BASE_TABLES
+)
