@@ -17,6 +17,7 @@ from loyalflow.operators import (
     funnel as funnel_ops,
     insights as insight_ops,
     kpis,
+    models,
     performance,
     profiles,
     quality,
@@ -344,9 +345,20 @@ def recommendations(spark: SparkSession, path: str, threshold: float = 60_000, s
     )
 
 
-def completion_propensity_model(spark, path):
-    raise NotImplementedError
 
+# Models
 
-def transaction_conversion_model(spark, path):
-    raise NotImplementedError
+
+def completion_propensity_model(spark: SparkSession, path: str) -> DataFrame:
+    c = _catalog(spark, path)
+    return models.completion_propensity(c.journey, c.offers)
+
+
+def completion_model_quality(spark: SparkSession, path: str) -> DataFrame:
+    c = _catalog(spark, path)
+    return models.completion_model_quality(c.journey, c.offers)
+
+
+def transaction_conversion_model(spark: SparkSession, path: str) -> DataFrame:
+    c = _catalog(spark, path)
+    return models.transaction_conversion(c.customers, c.tables.deliveries, c.tables.purchases)
