@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loyalflow.schemas import BASE_TABLES
 
@@ -37,15 +38,32 @@ def write_csv_export(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
+# Spark's CSV reader turns a quoted empty field into NULL when the empty value and the
+# NULL value are the same string, so quoted empties are read as this marker first.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 def read_csv_export(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read a CSV export with the declared schema of ``table``; a malformed line fails."""
-    return (
-        spark.read.schema(BASE_TABLES[table])
+    """Read a CSV export with the declared schema of ``table``; a malformed line fails.
+
+    An empty field is NULL and a quoted empty field is the empty string.
+    """
+    schema = BASE_TABLES[table]
+    raw = (
+        spark.read.schema(schema)
         .options(**CSV_OPTIONS)
         .option("mode", "FAILFAST")
-        .option("emptyValue", "")
+        .option("emptyValue", _EMPTY_MARK)
         .csv(path)
     )
+    return raw.select(
+        *[
+            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def ingest_raw_sources(spark: SparkSession, exports: dict[str, str], out: str) -> dict[str, DataFrame]:
