@@ -78,9 +78,24 @@ def exact_quantiles_by(
         .select("k", "n", F.array_sort(F.array_distinct("cuts")).alias("cuts"))
     )
 
-    bucketed = values.join(F.broadcast(stats.select("k", "cuts")), "k").select(
-        "k", "v", F.size(F.filter("cuts", lambda c: c < F.col("v"))).alias("bucket")
+    # Bucket b holds the values in (cuts[b-1], cuts[b]]: a value's bucket is the number of
+    # cut values below it. The bounds are a small broadcast table (keys x grid rows), and
+    # the range test against it runs in generated code.
+    bounds = (
+        stats.select("k", F.posexplode(F.concat("cuts", F.array(F.lit(None).cast("double")))).alias("bucket", "hi"), "cuts")
+        .select(
+            F.col("k").alias("bk"),
+            "bucket",
+            F.when(F.col("bucket") > 0, F.col("cuts")[F.col("bucket") - 1]).alias("lo"),
+            "hi",
+        )
     )
+    bucketed = values.join(
+        F.broadcast(bounds),
+        (F.col("k") == F.col("bk"))
+        & (F.col("lo").isNull() | (F.col("v") > F.col("lo")))
+        & (F.col("hi").isNull() | (F.col("v") <= F.col("hi"))),
+    ).select("k", "v", "bucket")
 
     # Exact count per bucket, gathered per key into one sorted array (a few hundred
     # entries) with the running end rank of each bucket.

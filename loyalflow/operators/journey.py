@@ -61,6 +61,13 @@ def build_journey(deliveries: DataFrame, customers: DataFrame, offers: DataFrame
     )
 
 
+def offer_journey(facts: DataFrame, offers: DataFrame) -> DataFrame:
+    """The journey without demographics, for reports that read only offer attributes and
+    outcomes. The customer lookup is a many-to-one left join that keeps every row, so
+    leaving it out changes none of those reports and spares the customer table."""
+    return attach_offers(facts, offers)
+
+
 def exposures_from_events(events: DataFrame) -> DataFrame:
     """One row per received event, flagged if the pair was ever viewed or completed.
 

@@ -64,6 +64,16 @@ class Catalog:
     def journey(self) -> DataFrame:
         return journey.build_journey(self.tables.deliveries, self.customers, self.offers)
 
+    @cached_property
+    def offer_journey(self) -> DataFrame:
+        """Deliveries with offer attributes only (no customer lookup)."""
+        return journey.offer_journey(self.tables.deliveries, self.offers)
+
+    @cached_property
+    def offer_journey_from_events(self) -> DataFrame:
+        """Receipts from the event log with offer attributes only (no customer lookup)."""
+        return journey.offer_journey(journey.exposures_from_events(self.events), self.offers)
+
     @cached_property
     def summary(self) -> DataFrame:
         return self._keep(spend.customer_spend_summary(self.customers, self.tables.purchases))

@@ -84,15 +84,15 @@ def campaign_weeks(spark: SparkSession, path: str) -> DataFrame:
 
 
 def offer_type_performance(spark: SparkSession, path: str) -> DataFrame:
-    return performance.offer_type_performance(_catalog(spark, path).journey)
+    return performance.offer_type_performance(_catalog(spark, path).offer_journey)
 
 
 def offer_performance(spark: SparkSession, path: str) -> DataFrame:
-    return performance.offer_performance(_catalog(spark, path).journey)
+    return performance.offer_performance(_catalog(spark, path).offer_journey)
 
 
 def channel_performance(spark: SparkSession, path: str) -> DataFrame:
-    return performance.channel_performance(_catalog(spark, path).journey)
+    return performance.channel_performance(_catalog(spark, path).offer_journey)
 
 
 def offer_mix_share(spark: SparkSession, path: str) -> DataFrame:
@@ -105,7 +105,7 @@ def channel_mix_share(spark: SparkSession, path: str) -> DataFrame:
 
 def funnel(spark: SparkSession, path: str) -> DataFrame:
     c = _catalog(spark, path)
-    return funnel_ops.funnel(c.journey, c.tables.purchases)
+    return funnel_ops.funnel(c.offer_journey, c.tables.purchases)
 
 
 def funnel_conversion(spark: SparkSession, path: str) -> DataFrame:
@@ -114,7 +114,7 @@ def funnel_conversion(spark: SparkSession, path: str) -> DataFrame:
 
 def global_kpis(spark: SparkSession, path: str) -> DataFrame:
     c = _catalog(spark, path)
-    return kpis.global_kpis(c.customers, c.journey, c.tables.purchases, c.summary)
+    return kpis.global_kpis(c.customers, c.offer_journey, c.tables.purchases, c.summary)
 
 
 def view_completion_gap(spark: SparkSession, path: str) -> DataFrame:
@@ -126,7 +126,7 @@ def low_income_completion(spark: SparkSession, path: str, threshold: float = 60_
 
 
 def approx_reach_by_offer_type(spark: SparkSession, path: str, rsd: float = 0.01) -> DataFrame:
-    return sketches.approx_reach_by_offer_type(_catalog(spark, path).journey, rsd)
+    return sketches.approx_reach_by_offer_type(_catalog(spark, path).offer_journey, rsd)
 
 
 # Cohort reports
@@ -194,7 +194,7 @@ def income_spend_points(spark: SparkSession, path: str, cohort: Cohort = DEFAULT
 
 def filter_domains(spark: SparkSession, path: str) -> DataFrame:
     c = _catalog(spark, path)
-    return cohort_ops.filter_domains(c.journey, c.customers)
+    return cohort_ops.filter_domains(c.offer_journey, c.customers)
 
 
 def cohort_cube(spark: SparkSession, path: str) -> DataFrame:
@@ -269,21 +269,21 @@ def rolling_revenue_from_events(spark: SparkSession, path: str) -> DataFrame:
 
 
 def offer_type_performance_from_events(spark: SparkSession, path: str) -> DataFrame:
-    return performance.offer_type_performance(_catalog(spark, path).journey_from_events)
+    return performance.offer_type_performance(_catalog(spark, path).offer_journey_from_events)
 
 
 def channel_performance_from_events(spark: SparkSession, path: str) -> DataFrame:
-    return performance.channel_performance(_catalog(spark, path).journey_from_events)
+    return performance.channel_performance(_catalog(spark, path).offer_journey_from_events)
 
 
 def funnel_from_events(spark: SparkSession, path: str) -> DataFrame:
     c = _catalog(spark, path)
-    return funnel_ops.funnel_counts(c.journey_from_events, c.event_transactions)
+    return funnel_ops.funnel_counts(c.offer_journey_from_events, c.event_transactions)
 
 
 def raw_to_kpis(spark: SparkSession, path: str) -> DataFrame:
     c = _catalog(spark, path)
-    return kpis.kpis_from_events(c.customers, c.events, c.journey_from_events)
+    return kpis.kpis_from_events(c.customers, c.events, c.offer_journey_from_events)
 
 
 # Quality reports
@@ -323,12 +323,11 @@ def top_segment(spark: SparkSession, path: str) -> DataFrame:
 
 def insights(spark: SparkSession, path: str) -> DataFrame:
     c = _catalog(spark, path)
-    type_perf = performance.offer_type_performance(c.journey)
     return insight_ops.insights(
-        type_perf,
-        performance.channel_performance(c.journey),
+        performance.offer_type_performance(c.offer_journey),
+        performance.channel_performance(c.offer_journey),
         spend.segment_revenue(c.summary),
-        kpis.view_completion_gap(kpis.global_kpis(c.customers, c.journey, c.tables.purchases, c.summary)),
+        kpis.view_completion_gap(kpis.global_kpis(c.customers, c.offer_journey, c.tables.purchases, c.summary)),
         spend.dormant_count(c.summary),
     )
 
@@ -336,8 +335,8 @@ def insights(spark: SparkSession, path: str) -> DataFrame:
 def recommendations(spark: SparkSession, path: str, threshold: float = 60_000, span: int = 2) -> DataFrame:
     c = _catalog(spark, path)
     return insight_ops.recommendations(
-        performance.offer_type_performance(c.journey),
-        performance.channel_performance(c.journey),
+        performance.offer_type_performance(c.offer_journey),
+        performance.channel_performance(c.offer_journey),
         spend.segment_revenue(c.summary),
         spend.dormant_count(c.summary),
         performance.low_income_completion(c.journey, threshold),
