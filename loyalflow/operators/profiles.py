@@ -144,3 +144,72 @@ LARGEST_AGE_COHORT_SQL = COHORT_PREFIX_SQL + """,
     FROM bands a JOIN bands b ON b.pos = a.pos + 1
     ORDER BY customers DESC, a.pos
     LIMIT 1"""
+
+
+def segment_offer_response(journey: DataFrame, summary: DataFrame) -> DataFrame:
+    """Completion per value segment and offer type: do high spenders answer other offers?
+
+    Deliveries of clean customers with a known offer type are tagged with the customer's
+    segment (a many-to-one lookup of one row per customer) and counted per cell.
+    """
+    segments = summary.select("customer_id", "segment")
+    out = (
+        journey.where(F.col("offer_type").isNotNull())
+        .join(segments, "customer_id")
+        .groupBy("segment", "offer_type")
+        .agg(
+            F.count(F.lit(1)).alias("received"),
+            F.count_if(F.col("was_completed")).alias("completed"),
+            F.count_distinct("customer_id").alias("customers"),
+        )
+    )
+    return out.select(
+        "segment",
+        label_position(F.col("segment"), vocab.SEGMENTS).alias("segment_order"),
+        "offer_type",
+        "received",
+        "completed",
+        "customers",
+        (F.try_divide(F.col("completed").cast("double"), F.col("received").cast("double")) * 100).alias(
+            "completion_rate"
+        ),
+    )
+
+
+def completion_by_tenure(journey: DataFrame, customers: DataFrame) -> DataFrame:
+    """Deliveries, completions and completion rate per membership start year.
+
+    Deliveries of customers without a valid join date are left out.
+    """
+    years = customers.where(F.col("member_since").isNotNull()).select("customer_id", "member_since")
+    out = (
+        journey.join(years, "customer_id")
+        .groupBy("member_since")
+        .agg(
+            F.count_distinct("customer_id").alias("customers"),
+            F.count(F.lit(1)).alias("received"),
+            F.count_if(F.col("was_completed")).alias("completed"),
+        )
+    )
+    return out.withColumn(
+        "completion_rate",
+        F.try_divide(F.col("completed").cast("double"), F.col("received").cast("double")) * 100,
+    )
+
+
+SEGMENT_OFFER_RESPONSE_SQL = f"{COHORT_PREFIX_SQL}, {SPEND_SUMMARY_CTE}" + """
+    SELECT s.segment,
+           CASE s.segment WHEN 'Low Value' THEN 1 WHEN 'Mid Value' THEN 2 WHEN 'High Value' THEN 3 END AS segment_order,
+           j.offer_type, count(*) AS received, count(*) FILTER (WHERE j.was_completed) AS completed,
+           count(DISTINCT j.customer_id) AS customers,
+           CAST(count(*) FILTER (WHERE j.was_completed) AS DOUBLE) / count(*) * 100 AS completion_rate
+    FROM journey j JOIN summary s ON s.customer_id = j.customer_id
+    WHERE j.offer_type IS NOT NULL
+    GROUP BY s.segment, j.offer_type"""
+COMPLETION_BY_TENURE_SQL = COHORT_PREFIX_SQL + """
+    SELECT c.member_since, count(DISTINCT j.customer_id) AS customers, count(*) AS received,
+           count(*) FILTER (WHERE j.was_completed) AS completed,
+           CAST(count(*) FILTER (WHERE j.was_completed) AS DOUBLE) / count(*) * 100 AS completion_rate
+    FROM journey j JOIN customers c ON c.customer_id = j.customer_id
+    WHERE c.member_since IS NOT NULL
+    GROUP BY c.member_since"""

@@ -361,3 +361,16 @@ def completion_model_quality(spark: SparkSession, path: str) -> DataFrame:
 def transaction_conversion_model(spark: SparkSession, path: str) -> DataFrame:
     c = _catalog(spark, path)
     return models.transaction_conversion(c.customers, c.tables.deliveries, c.tables.purchases)
+
+
+# Targeting reports
+
+
+def segment_offer_response(spark: SparkSession, path: str) -> DataFrame:
+    c = _catalog(spark, path)
+    return profiles.segment_offer_response(c.journey, c.summary)
+
+
+def completion_by_tenure(spark: SparkSession, path: str) -> DataFrame:
+    c = _catalog(spark, path)
+    return profiles.completion_by_tenure(c.offer_journey, c.customers)

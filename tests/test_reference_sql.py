@@ -84,6 +84,8 @@ REFERENCE_SQL = [
     ("channel_mix_share", performance.CHANNEL_MIX_SHARE_SQL),
     ("gender_share", profiles.GENDER_SHARE_SQL),
     ("view_completion_gap", kpis.VIEW_COMPLETION_GAP_SQL),
+    ("segment_offer_response", profiles.SEGMENT_OFFER_RESPONSE_SQL),
+    ("completion_by_tenure", profiles.COMPLETION_BY_TENURE_SQL),
 ]
 
 # The reports that read the dirtiest inputs directly: run again on the copy with NULLs,
@@ -105,6 +107,7 @@ ODD_CASES = {
     "global_kpis",
     "raw_to_kpis",
     "filter_domains",
+    "segment_offer_response",
 }
 
 
