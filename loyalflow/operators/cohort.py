@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from loyalflow import vocab
 from loyalflow.functions.rates import pct_or_zero
-from loyalflow.operators.funnel import conversion_sql, funnel_counts, funnel_sql
+from loyalflow.operators.funnel import conversion_sql, funnel_sql, stack_stages
 from loyalflow.operators.performance import DEFAULT_COHORT_CTE, JOURNEY_PREFIX_SQL
 from loyalflow.operators.spend import SPEND_SUMMARY_CTE
 from loyalflow.operators.spend import spend_totals
@@ -72,10 +72,6 @@ def filter_cohort(journey: DataFrame, cohort: Cohort = DEFAULT_COHORT) -> DataFr
     return journey if predicate is None else journey.where(predicate)
 
 
-def reached_customers(cohort_rows: DataFrame) -> DataFrame:
-    return cohort_rows.select("customer_id").distinct()
-
-
 def cohort_transactions(purchases: DataFrame, cohort_rows: DataFrame) -> DataFrame:
     """Every purchase of a card the cohort reached, each once (a left semi join)."""
     return purchases.join(cohort_rows.select("customer_id"), "customer_id", "left_semi")
@@ -86,31 +82,39 @@ def cohort_customers(summary: DataFrame, cohort_rows: DataFrame) -> DataFrame:
     return summary.join(cohort_rows.select("customer_id"), "customer_id", "left_semi")
 
 
-def cohort_kpis(cohort_rows: DataFrame, purchases: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row: revenue, customers_reached, reach_pct, transactions, avg_transaction,
-    completion_rate, view_rate. An empty cohort gives zeros and a NULL average.
+def cohort_per_card(cohort_rows: DataFrame, purchases: DataFrame) -> DataFrame:
+    """One row per card the cohort reached: its cohort rows, views and completions, and
+    its purchase totals (NULL when it bought nothing).
 
-    Purchases are first reduced to one row per card (map-side partial sums), then joined
-    to the cohort's distinct cards: the same numbers as summing the semi-joined purchase
-    rows, with a shuffle of card totals instead of purchase rows.
+    Both sides are aggregated per card before the join, so the journey is read once and
+    purchases are shuffled as card totals, not purchase rows.
     """
-    outcomes = cohort_rows.agg(
+    outcomes = cohort_rows.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("was_completed")).alias("completed"),
         F.count_if(F.col("was_viewed")).alias("viewed"),
     )
-    per_card = reached_customers(cohort_rows).join(
-        spend_totals(purchases), "customer_id", "left"
-    )
-    sales = per_card.agg(
+    return outcomes.join(spend_totals(purchases), "customer_id", "left")
+
+
+def cohort_kpis(cohort_rows: DataFrame, purchases: DataFrame, customers: DataFrame) -> DataFrame:
+    """One row: revenue, customers_reached, reach_pct, transactions, avg_transaction,
+    completion_rate, view_rate. An empty cohort gives zeros and a NULL average.
+
+    Revenue and transactions are all purchases of the reached cards: the same numbers as
+    summing the semi-joined purchase rows.
+    """
+    totals = cohort_per_card(cohort_rows, purchases).agg(
         F.count(F.lit(1)).alias("customers_reached"),
+        F.sum("rows").alias("rows"),
+        F.sum("completed").alias("completed"),
+        F.sum("viewed").alias("viewed"),
         F.sum("total_spend").alias("revenue"),
         F.sum("num_transactions").alias("amounts"),
         F.sum("purchase_rows").alias("transactions"),
     )
     base = customers.agg(F.count(F.lit(1)).alias("base"))
-    row = outcomes.crossJoin(sales).crossJoin(base)
-    return row.select(
+    return totals.crossJoin(base).select(
         F.coalesce(F.col("revenue").cast("double"), F.lit(0.0)).alias("revenue"),
         F.col("customers_reached").cast("long").alias("customers_reached"),
         pct_or_zero(F.col("customers_reached"), F.col("base")).alias("reach_pct"),
@@ -125,8 +129,13 @@ def cohort_kpis(cohort_rows: DataFrame, purchases: DataFrame, customers: DataFra
 
 def cohort_funnel(cohort_rows: DataFrame, purchases: DataFrame) -> DataFrame:
     """The four stages over the cohort's rows and the purchases of its reached cards."""
-    return funnel_counts(cohort_rows, cohort_transactions(purchases, cohort_rows))
-
+    counts = cohort_per_card(cohort_rows, purchases).agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("c1"),
+        F.coalesce(F.sum("viewed"), F.lit(0)).alias("c2"),
+        F.coalesce(F.sum("completed"), F.lit(0)).alias("c3"),
+        F.coalesce(F.sum("purchase_rows"), F.lit(0)).alias("c4"),
+    )
+    return stack_stages(counts)
 
 
 def filter_domains(journey: DataFrame, customers: DataFrame) -> DataFrame:

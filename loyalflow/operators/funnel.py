@@ -18,7 +18,8 @@ from loyalflow.operators.journey import EVENT_JOURNEY_CTE
 from loyalflow.operators.performance import JOURNEY_PREFIX_SQL
 
 
-def _stack_stages(counts: DataFrame) -> DataFrame:
+def stack_stages(counts: DataFrame) -> DataFrame:
+    """Reshape a one-row frame of counts c1..c4 into the four stage rows."""
     args = ", ".join(
         f"'{stage}', {i}, c{i}" for i, stage in enumerate(vocab.FUNNEL_STAGES, start=1)
     )
@@ -35,7 +36,7 @@ def funnel_counts(received: DataFrame, transactions: DataFrame) -> DataFrame:
         F.count_if(F.col("was_completed")).alias("c3"),
     )
     sales = transactions.agg(F.count(F.lit(1)).alias("c4"))
-    return _stack_stages(offers.crossJoin(sales))
+    return stack_stages(offers.crossJoin(sales))
 
 
 def funnel(journey: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def stage_counts_by_kind(events: DataFrame) -> DataFrame:
             for i, kind in enumerate(("received", "viewed", "completed", "transaction"), start=1)
         ]
     )
-    return _stack_stages(counts)
+    return stack_stages(counts)
 
 
 

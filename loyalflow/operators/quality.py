@@ -71,10 +71,17 @@ def event_log_quality_report(
     """Repeated deliveries, malformed payloads, unknown types, missing or pre-campaign
     times and late arrivals. Counts after ``rows``/``repeated_rows`` are over distinct
     event_ids; malformed rows are counted, never dropped."""
-    total = activity.agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("event_id").alias("events")
+    # One shuffle by event_id serves both the copy count and the per-event flags: copies
+    # of an event are identical, so any one of them stands for it.
+    per_event = activity.groupBy("event_id").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.first("ts").alias("ts"),
+        F.first("ingested_at").alias("ingested_at"),
+        F.first("value").alias("value"),
+        F.first("event").alias("event"),
     )
-    one_per_event = activity.dropDuplicates(["event_id"]).select(
+    one_per_event = per_event.select(
+        "copies",
         "ts",
         "ingested_at",
         parse_payload(F.col("value")).is_malformed.alias("is_malformed"),
@@ -83,15 +90,17 @@ def event_log_quality_report(
     origin_ts = as_date_literal(origin).cast("timestamp_ntz")
     late = F.col("ingested_at") > F.col("ts") + F.make_dt_interval(F.lit(0), F.lit(late_after_hours))
     flags = one_per_event.agg(
+        F.sum("copies").alias("rows"),
+        F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("is_malformed")).alias("malformed"),
         F.count_if(F.col("kind").isNull()).alias("unknown_kind"),
         F.count_if(F.col("ts").isNull()).alias("null_ts"),
         F.count_if(F.col("ts") < origin_ts).alias("before_origin"),
         F.count_if(late).alias("late"),
     )
-    return total.crossJoin(flags).select(
-        "rows",
-        (F.col("rows") - F.col("events")).alias("repeated_rows"),
+    return flags.select(
+        F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
+        F.coalesce(F.col("rows") - F.col("events"), F.lit(0)).cast("long").alias("repeated_rows"),
         "malformed",
         "unknown_kind",
         "null_ts",
