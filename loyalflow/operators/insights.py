@@ -91,7 +91,7 @@ def insights(
     )
 
 
-# Wording of each action; %s is the subject and the figure is appended.
+# Wording of each action; the message adds the subject and its figure.
 ACTION_TEXT = {
     "scale_best_offer_type": "Scale the best converting offer type",
     "reengage_dormant": "Win back customers who never transacted",

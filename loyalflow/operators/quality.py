@@ -109,6 +109,15 @@ def event_log_quality_report(
     )
 
 
+def malformed_events(activity: DataFrame) -> DataFrame:
+    """The raw rows (one per event_id) whose payload is NULL or not a complete dict
+    literal, with every original column, for inspection."""
+    flagged = activity.dropDuplicates(["event_id"]).withColumn(
+        "_malformed", parse_payload(F.col("value")).is_malformed
+    )
+    return flagged.where(F.col("_malformed")).drop("_malformed")
+
+
 def journey_orphan_report(deliveries: DataFrame, customers: DataFrame, offers: DataFrame) -> DataFrame:
     """Unknown cards, unknown offers and completions without a view; nothing is dropped."""
     known_cards = customers.select("customer_id", F.lit(True).alias("_known_card"))

@@ -13,7 +13,6 @@ from loyalflow.operators import (
     cleaning,
     cohort as cohort_ops,
     cube,
-    events as event_ops,
     funnel as funnel_ops,
     insights as insight_ops,
     kpis,
@@ -28,6 +27,7 @@ from loyalflow.operators import (
 )
 from loyalflow.operators.cohort import DEFAULT_COHORT, Cohort
 from loyalflow.plans.catalog import Catalog
+from loyalflow.session import work_dir
 from loyalflow.sources.tables import load_tables, table_row_counts
 
 
@@ -39,6 +39,17 @@ def _cohort_rows(c: Catalog, cohort: Cohort) -> DataFrame:
     return cohort_ops.filter_cohort(c.journey, cohort)
 
 
+def _store(spark: SparkSession, df: DataFrame, name: str, out: str | None, partition_by: str | None = None) -> DataFrame:
+    """Write a table-producing job's result to ``out`` (default: a new folder under the
+    shared checkpoint folder) and return the stored table."""
+    target = out or work_dir(spark, name)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(target)
+    return spark.read.parquet(target).select(*df.columns)
+
+
 # Sources and cleaning
 
 
@@ -48,32 +59,37 @@ def load_base_tables(spark: SparkSession, path: str) -> DataFrame:
     return table_row_counts(tables)
 
 
-def clean_customers(spark: SparkSession, path: str, as_of: str = "2025-09-21") -> DataFrame:
-    return cleaning.clean_customers(load_tables(spark, path).members, as_of)
+def clean_customers(spark: SparkSession, path: str, as_of: str = "2025-09-21", out: str | None = None) -> DataFrame:
+    """Write and return the clean customer table."""
+    return _store(spark, cleaning.clean_customers(load_tables(spark, path).members, as_of), "clean_customers", out)
 
 
-def clean_offers(spark: SparkSession, path: str) -> DataFrame:
-    return cleaning.clean_offers(load_tables(spark, path).promotions)
+def clean_offers(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Write and return the clean offer table."""
+    return _store(spark, cleaning.clean_offers(load_tables(spark, path).promotions), "clean_offers", out)
 
 
-def build_journey(spark: SparkSession, path: str) -> DataFrame:
-    return _catalog(spark, path).journey
+def build_journey(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Write and return the journey table."""
+    return _store(spark, _catalog(spark, path).journey, "build_journey", out)
 
 
 def split_event_log(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
-    """The parsed, deduplicated log; with ``out``, also store the four per-kind outputs."""
-    events = _catalog(spark, path).events
-    if out is not None:
-        event_ops.write_event_kinds(events, out)
-    return events
+    """Parse and deduplicate the log and store it partitioned by kind: the folders
+    ``kind=received``, ``kind=viewed``, ``kind=completed`` and ``kind=transaction`` are the
+    four per-kind outputs; events of no known kind land in none of them. Returns the whole
+    parsed log as stored."""
+    return _store(spark, _catalog(spark, path).events, "split_event_log", out, partition_by="kind")
 
 
-def build_journey_from_events(spark: SparkSession, path: str) -> DataFrame:
-    return _catalog(spark, path).journey_from_events
+def build_journey_from_events(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Write and return the journey table built from the event log."""
+    return _store(spark, _catalog(spark, path).journey_from_events, "build_journey_from_events", out)
 
 
-def customer_spend_summary(spark: SparkSession, path: str) -> DataFrame:
-    return _catalog(spark, path).summary
+def customer_spend_summary(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Write and return the customer spend table."""
+    return _store(spark, _catalog(spark, path).summary, "customer_spend_summary", out)
 
 
 def campaign_weeks(spark: SparkSession, path: str) -> DataFrame:
@@ -281,9 +297,10 @@ def funnel_from_events(spark: SparkSession, path: str) -> DataFrame:
     return funnel_ops.funnel_counts(c.offer_journey_from_events, c.event_transactions)
 
 
-def raw_to_kpis(spark: SparkSession, path: str) -> DataFrame:
+def raw_to_kpis(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Raw profiles, catalog and event log to the headline KPI record, written and returned."""
     c = _catalog(spark, path)
-    return kpis.kpis_from_events(c.customers, c.events, c.offer_journey_from_events)
+    return _store(spark, kpis.kpis_from_events(c.customers, c.events, c.offer_journey_from_events), "raw_to_kpis", out)
 
 
 # Quality reports
@@ -298,8 +315,13 @@ def raw_profile_quality_report(spark: SparkSession, path: str) -> DataFrame:
     return quality.raw_profile_quality_report(load_tables(spark, path).members)
 
 
-def event_log_quality_report(spark: SparkSession, path: str, origin: str = "2025-03-03") -> DataFrame:
-    return quality.event_log_quality_report(load_tables(spark, path).activity, origin)
+def event_log_quality_report(
+    spark: SparkSession, path: str, origin: str = "2025-03-03", malformed_out: str | None = None
+) -> DataFrame:
+    """The one-row report; the malformed events are stored alongside for inspection."""
+    activity = load_tables(spark, path).activity
+    _store(spark, quality.malformed_events(activity), "malformed_events", malformed_out)
+    return quality.event_log_quality_report(activity, origin)
 
 
 # Findings
