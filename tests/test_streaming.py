@@ -1,4 +1,4 @@
-"""Streaming jobs on a small made-up event log and purchase feed, landed in two rounds
+"""Streaming jobs on a small made-up event log and purchase feed, landed in two arrivals
 with a stop and restart in between; each final table must equal the batch result."""
 
 from __future__ import annotations
@@ -22,9 +22,9 @@ def at(days: float) -> dt.datetime:
     return T0 + dt.timedelta(days=days)
 
 
-# Made-up events. Round one holds a view that arrives before its receipt, an event copy
-# that reappears in round two, a late transaction and junk rows.
-ROUND_ONE = [
+# Made-up events. The first arrival holds a view that arrives before its receipt, an event copy
+# that reappears in the second, a late transaction and junk rows.
+FIRST_ARRIVAL = [
     (1, 100, "offer viewed", at(1), "{'offer_id': 7}", at(1)),
     (2, 100, "transaction", at(0.5), "{'amount': 12.5}", at(0.6)),
     (3, 101, "offer received", at(0), "{'offer_id': 7}", at(0)),
@@ -34,7 +34,7 @@ ROUND_ONE = [
     (7, 104, "transaction", at(-9), "{'amount': 3.0}", at(3)),
     (8, 105, "offer received", at(1), "{'amount':", at(1)),
 ]
-ROUND_TWO = [
+SECOND_ARRIVAL = [
     (2, 100, "transaction", at(0.5), "{'amount': 12.5}", at(0.6)),
     (9, 100, "offer received", at(0), "{'offer_id': 7}", at(4)),
     (10, 101, "offer completed", at(3), "{'offer_id': 7, 'reward': 5, 'auto_applied': True}", at(3)),
@@ -69,11 +69,11 @@ def _rows(df, cols):
 
 @pytest.fixture()
 def log(spark):
-    return spark.createDataFrame(ROUND_ONE + ROUND_TWO, ACTIVITY)
+    return spark.createDataFrame(FIRST_ARRIVAL + SECOND_ARRIVAL, ACTIVITY)
 
 
 def test_split_events(spark, tmp_path, log):
-    out = _run_twice(spark, tmp_path, jobs.start_split_events, ROUND_ONE, ROUND_TWO, ACTIVITY)
+    out = _run_twice(spark, tmp_path, jobs.start_split_events, FIRST_ARRIVAL, SECOND_ARRIVAL, ACTIVITY)
     got = jobs.read_split_events(spark, out)
     want = event_ops.split_event_log(log).where(F.col("kind").isNotNull())
     assert _rows(got, want.columns) == _rows(want, want.columns)
@@ -81,7 +81,7 @@ def test_split_events(spark, tmp_path, log):
 
 
 def test_journey_upsert(spark, tmp_path, log):
-    out = _run_twice(spark, tmp_path, jobs.start_journey_upsert, ROUND_ONE, ROUND_TWO, ACTIVITY)
+    out = _run_twice(spark, tmp_path, jobs.start_journey_upsert, FIRST_ARRIVAL, SECOND_ARRIVAL, ACTIVITY)
     got = jobs.read_journey_table(spark, out)
     cols = ["event_id", "customer_id", "offer_id", "received_at", "was_viewed", "was_completed"]
     want = journey.exposures_from_events(event_ops.split_event_log(log)).select(*cols)
@@ -93,7 +93,7 @@ def test_journey_upsert(spark, tmp_path, log):
 
 
 def test_weekly_revenue(spark, tmp_path, log):
-    out = _run_twice(spark, tmp_path, jobs.start_weekly_revenue, ROUND_ONE, ROUND_TWO, ACTIVITY)
+    out = _run_twice(spark, tmp_path, jobs.start_weekly_revenue, FIRST_ARRIVAL, SECOND_ARRIVAL, ACTIVITY)
     got = jobs.read_weekly_revenue(spark, out)
     parsed = event_ops.split_event_log(log)
     want = revenue.weekly_revenue_from_events(event_ops.campaign_weeks(event_ops.events_of_kind(parsed, "transaction")))
@@ -103,7 +103,7 @@ def test_weekly_revenue(spark, tmp_path, log):
 
 
 def test_funnel(spark, tmp_path, log):
-    out = _run_twice(spark, tmp_path, jobs.start_funnel, ROUND_ONE, ROUND_TWO, ACTIVITY)
+    out = _run_twice(spark, tmp_path, jobs.start_funnel, FIRST_ARRIVAL, SECOND_ARRIVAL, ACTIVITY)
     got = jobs.read_funnel(spark, out)
     want = funnel.stage_counts_by_kind(event_ops.split_event_log(log))
     cols = ["stage", "stage_order", "count"]
