@@ -112,10 +112,10 @@ def event_log_quality_report(
 def malformed_events(activity: DataFrame) -> DataFrame:
     """The raw rows (one per event_id) whose payload is NULL or not a complete dict
     literal, with every original column, for inspection."""
-    flagged = activity.dropDuplicates(["event_id"]).withColumn(
-        "_malformed", parse_payload(F.col("value")).is_malformed
-    )
-    return flagged.where(F.col("_malformed")).drop("_malformed")
+    # Copies of an event are identical, so filtering before deduplicating gives the same
+    # rows and shuffles only the malformed ones.
+    malformed = activity.where(parse_payload(F.col("value")).is_malformed)
+    return malformed.dropDuplicates(["event_id"])
 
 
 def journey_orphan_report(deliveries: DataFrame, customers: DataFrame, offers: DataFrame) -> DataFrame:
