@@ -54,11 +54,15 @@ def _kpi_row(
 
 
 def global_kpis(
-    customers: DataFrame, journey: DataFrame, purchases: DataFrame, summary: DataFrame
+    customers: DataFrame, journey: DataFrame, purchases: DataFrame, spend: DataFrame
 ) -> DataFrame:
     """Revenue and transactions over every purchase row (any card), customers from the
-    clean table, rates over the journey, active = customers with spend above 0."""
-    active = summary.where(F.col("total_spend") > 0).select("customer_id").distinct()
+    clean table, rates over the journey, active = customers with spend above 0.
+
+    ``spend`` is one row per clean customer with ``total_spend`` (the spend summary or
+    the plain per-customer spend; segments are not needed).
+    """
+    active = spend.where(F.col("total_spend") > 0).select("customer_id").distinct()
     return _kpi_row(customers, journey, purchases, "amount", active)
 
 

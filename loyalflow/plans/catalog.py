@@ -74,6 +74,12 @@ class Catalog:
         """Receipts from the event log with offer attributes only (no customer lookup)."""
         return journey.offer_journey(journey.exposures_from_events(self.events), self.offers)
 
+    @cached_property
+    def spend(self) -> DataFrame:
+        """Clean customers with total spend and purchase count, without segments (no
+        quantile plan), for reports that only test spend against zero."""
+        return spend.customer_spend(self.customers, self.tables.purchases)
+
     @cached_property
     def summary(self) -> DataFrame:
         return self._keep(spend.customer_spend_summary(self.customers, self.tables.purchases))

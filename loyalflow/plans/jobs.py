@@ -130,7 +130,7 @@ def funnel_conversion(spark: SparkSession, path: str) -> DataFrame:
 
 def global_kpis(spark: SparkSession, path: str) -> DataFrame:
     c = _catalog(spark, path)
-    return kpis.global_kpis(c.customers, c.offer_journey, c.tables.purchases, c.summary)
+    return kpis.global_kpis(c.customers, c.offer_journey, c.tables.purchases, c.spend)
 
 
 def view_completion_gap(spark: SparkSession, path: str) -> DataFrame:
@@ -238,11 +238,11 @@ def active_customers(spark: SparkSession, path: str) -> DataFrame:
 
 
 def dormant_customers(spark: SparkSession, path: str) -> DataFrame:
-    return spend.dormant_customers(_catalog(spark, path).summary)
+    return spend.dormant_customers(_catalog(spark, path).spend)
 
 
 def dormant_count(spark: SparkSession, path: str) -> DataFrame:
-    return spend.dormant_count(_catalog(spark, path).summary)
+    return spend.dormant_count(_catalog(spark, path).spend)
 
 
 def segment_revenue(spark: SparkSession, path: str) -> DataFrame:
@@ -349,8 +349,8 @@ def insights(spark: SparkSession, path: str) -> DataFrame:
         performance.offer_type_performance(c.offer_journey),
         performance.channel_performance(c.offer_journey),
         spend.segment_revenue(c.summary),
-        kpis.view_completion_gap(kpis.global_kpis(c.customers, c.offer_journey, c.tables.purchases, c.summary)),
-        spend.dormant_count(c.summary),
+        kpis.view_completion_gap(kpis.global_kpis(c.customers, c.offer_journey, c.tables.purchases, c.spend)),
+        spend.dormant_count(c.spend),
     )
 
 
@@ -360,7 +360,7 @@ def recommendations(spark: SparkSession, path: str, threshold: float = 60_000, s
         performance.offer_type_performance(c.offer_journey),
         performance.channel_performance(c.offer_journey),
         spend.segment_revenue(c.summary),
-        spend.dormant_count(c.summary),
+        spend.dormant_count(c.spend),
         performance.low_income_completion(c.journey, threshold),
         profiles.largest_age_cohort(c.customers, span),
     )
