@@ -73,23 +73,22 @@ def exposures_from_events(events: DataFrame) -> DataFrame:
 
     ``events`` is the parsed, deduplicated log. The flag of a receipt is true when any
     viewed (completed) event has the same customer and the same non-NULL offer, at any
-    time; repeat receipts of a pair share their flags. The right sides are reduced to
-    distinct pairs first, so many views of a pair never multiply receipts.
+    time; repeat receipts of a pair share their flags. Views and completions are reduced
+    to one row per pair first, so many views of a pair never multiply receipts.
     """
     receipts = events.where(F.col("kind") == "received").select(
         "event_id", "customer_id", "offer_id", F.col("ts").alias("received_at")
     )
-
-    def pairs(kind: str, flag: str) -> DataFrame:
-        return (
-            events.where((F.col("kind") == kind) & F.col("offer_id").isNotNull())
-            .select("customer_id", "offer_id")
-            .distinct()
-            .withColumn(flag, F.lit(True))
+    # Both flags of a pair come from one aggregate over its views and completions.
+    outcomes = (
+        events.where(F.col("kind").isin("viewed", "completed") & F.col("offer_id").isNotNull())
+        .groupBy("customer_id", "offer_id")
+        .agg(
+            F.bool_or(F.col("kind") == "viewed").alias("was_viewed"),
+            F.bool_or(F.col("kind") == "completed").alias("was_completed"),
         )
-
-    out = receipts.join(pairs("viewed", "was_viewed"), ["customer_id", "offer_id"], "left")
-    out = out.join(pairs("completed", "was_completed"), ["customer_id", "offer_id"], "left")
+    )
+    out = receipts.join(outcomes, ["customer_id", "offer_id"], "left")
     return out.select(
         "event_id",
         "customer_id",
