@@ -7,7 +7,7 @@ Spark's exchange reuse runs the shared shuffle once per query.
 
 With ``materialize=True`` the clean customer table, the spend summary and the per-buyer
 RFM measures are written once
-to the session's shared checkpoint folder (``DataFrame.checkpoint``) when first used. Both
+as Parquet tables under the session's shared checkpoint folder when first used. They
 feed an exact-quantile plan (the income median, the spend and RFM cut points) that reads
 its input several times; cutting their
 lineage keeps every downstream plan short, and a lost executor re-reads the written
@@ -22,7 +22,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from loyalflow.operators import cleaning, events, journey, rfm, spend
-from loyalflow.session import ensure_checkpoint_dir
+from loyalflow.session import work_dir
 from loyalflow.sources.tables import BaseTables, load_tables
 
 AS_OF = "2025-09-21"
@@ -42,11 +42,16 @@ class Catalog:
         self.origin = origin
         self.materialize = materialize
 
-    def _keep(self, df: DataFrame) -> DataFrame:
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` once as a Parquet table under the shared checkpoint folder and
+        read it back: the plan runs once, and the stored table carries the size and
+        row-count statistics the planner uses for join strategies."""
         if not self.materialize:
             return df
-        ensure_checkpoint_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
+        spark = df.sparkSession
+        target = work_dir(spark, f"catalog/{name}")
+        df.write.parquet(target)
+        return spark.read.parquet(target)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, **kwargs) -> "Catalog":
@@ -54,7 +59,7 @@ class Catalog:
 
     @cached_property
     def customers(self) -> DataFrame:
-        return self._keep(cleaning.clean_customers(self.tables.members, self.as_of))
+        return self._keep(cleaning.clean_customers(self.tables.members, self.as_of), "customers")
 
     @cached_property
     def offers(self) -> DataFrame:
@@ -82,7 +87,7 @@ class Catalog:
 
     @cached_property
     def summary(self) -> DataFrame:
-        return self._keep(spend.customer_spend_summary(self.customers, self.tables.purchases))
+        return self._keep(spend.customer_spend_summary(self.customers, self.tables.purchases), "summary")
 
     @cached_property
     def events(self) -> DataFrame:
@@ -102,4 +107,4 @@ class Catalog:
 
     @cached_property
     def rfm_measures(self) -> DataFrame:
-        return self._keep(rfm.rfm_measures(self.customers, self.event_transactions, self.as_of))
+        return self._keep(rfm.rfm_measures(self.customers, self.event_transactions, self.as_of), "rfm_measures")
