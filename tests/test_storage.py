@@ -71,3 +71,14 @@ def test_decimal_spend_type(spark, sf001):
     summary = jobs.customer_spend_summary(spark, sf001)
     assert summary.schema["total_spend"].dataType == T.DecimalType(22, 2)
     assert all(isinstance(r["total_spend"], Decimal) for r in summary.limit(5).collect())
+
+
+def test_malformed_events_are_kept_for_inspection(spark, sf001, tmp_path):
+    from loyalflow.plans import jobs
+
+    out = str(tmp_path / "malformed")
+    report = jobs.event_log_quality_report(spark, sf001, malformed_out=out).first()
+    kept = spark.read.parquet(out)
+    assert kept.count() == report["malformed"]
+    assert kept.select("event_id").distinct().count() == kept.count()
+    assert set(kept.columns) == {"event_id", "customer_id", "event", "ts", "value", "ingested_at"}
