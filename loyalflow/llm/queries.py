@@ -8,8 +8,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loyalflow.llm import fertility, url_rules
+from loyalflow.llm import decontaminate, fertility, url_rules
 
 #: Hosts and directories that a crawl of the example domains allows or blocks.
 URL_RULES_SQL = """
@@ -38,3 +39,17 @@ def quality_by_fertility(spark: SparkSession, path: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, path: str) -> DataFrame:
     """Allow or block verdict for the address of every page."""
     return url_rules.judge_urls(_read(spark, path, "pages"), spark.sql(URL_RULES_SQL))
+
+
+def benchmark_contamination(spark: SparkSession, path: str) -> DataFrame:
+    """Words of every document that stand in a ten-word passage of a benchmark item."""
+    found = decontaminate.find_passages(_read(spark, path, "documents"), _read(spark, path, "benchmark"))
+    ids = F.array_join(F.array_sort(F.transform("items", lambda item: item.cast("string"))), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(ids, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )

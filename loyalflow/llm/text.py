@@ -101,3 +101,24 @@ def mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
+
+
+BASE = np.uint64(0x9E3779B97F4A7C15)
+BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
+
+
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string (uint64), the same in every task.
+
+    It is a polynomial in the bytes, so prefix sums give all strings of the array at once.
+    """
+    _, offsets, data = words.buffers()
+    ends = np.frombuffer(offsets, np.int32)[words.offset : words.offset + len(words) + 1].astype(np.int64)
+    if data is None or not len(words) or ends[0] == ends[-1]:
+        return np.zeros(len(words), np.uint64)
+    letters = mix(np.frombuffer(data, np.uint8)[ends[0] : ends[-1]].astype(np.uint64))
+    ends = ends - ends[0]
+    powers = np.cumprod(np.full(len(letters), BASE))
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(letters * powers)])
+    back = np.concatenate([[np.uint64(1)], np.cumprod(np.full(len(letters), BASE_INVERSE))])
+    return mix((sums[ends[1:]] - sums[ends[:-1]]) * back[ends[:-1]])
