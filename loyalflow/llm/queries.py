@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loyalflow.llm import decontaminate, fertility, url_rules
+from loyalflow.llm import decontaminate, fertility, license_scan, url_rules
 
 #: Hosts and directories that a crawl of the example domains allows or blocks.
 URL_RULES_SQL = """
@@ -53,3 +53,20 @@ def benchmark_contamination(spark: SparkSession, path: str) -> DataFrame:
         F.sha2(ids, 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def license_labels(spark: SparkSession, path: str) -> DataFrame:
+    """Licences that every document names or quotes."""
+    found = license_scan.scan_licenses(_read(spark, path, "documents"))
+    names, notices = F.col("names"), F.col("notices")
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(names).cast("long").alias("n_base"),
+        F.array_min(names["first_word"]).alias("first_word"),
+        F.array_max(names["first_word"]).alias("last_word"),
+        joined(names["label"]).alias("base_labels"),
+        joined(F.concat(names["label"], notices["label"])).alias("labels"),
+        F.coalesce(F.array_max(notices["score"]), F.lit(0.0)).alias("score"),
+    )
