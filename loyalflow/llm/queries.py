@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loyalflow.llm import decontaminate, fertility, license_scan, url_rules
+from loyalflow.llm import decontaminate, fertility, license_scan, near_duplicates, url_rules
 
 #: Hosts and directories that a crawl of the example domains allows or blocks.
 URL_RULES_SQL = """
@@ -70,3 +70,8 @@ def license_labels(spark: SparkSession, path: str) -> DataFrame:
         joined(F.concat(names["label"], notices["label"])).alias("labels"),
         F.coalesce(F.array_max(notices["score"]), F.lit(0.0)).alias("score"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, path: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their four-word shingles."""
+    return near_duplicates.group_near_duplicates(_read(spark, path, "documents"), shingle=4)
