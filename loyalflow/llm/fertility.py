@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from loyalflow.llm.text import Words, blocks, split_words, window_hashes
+from loyalflow.llm.text import Words, blocks, gather, split_words, window_hashes
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -132,13 +132,9 @@ def _measure(texts: pa.Array, vocabulary, is_byte: np.ndarray, bands: dict[str,
     pieces = vocabulary.encode(words.vocabulary.to_pylist(), num_threads=1)
     sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
     flat = np.fromiter((x for ids in pieces for x in ids), np.int64, int(sizes.sum()))
-    begins = np.cumsum(sizes) - sizes
-    bytes_in = _sums(is_byte[flat], np.append(begins, len(flat)))
+    bytes_in = _sums(is_byte[flat], np.concatenate([[0], np.cumsum(sizes)]))
     n_tokens = _sums(sizes[words.code], words.starts)
-    used = sizes[words.code]
-    place = np.arange(used.sum()) - np.repeat(np.cumsum(used) - used, used)
-    tokens = flat[np.repeat(begins[words.code], used) + place]
-    entropy = _entropy(tokens, np.repeat(words.row, used), len(texts))
+    entropy = _entropy(gather(flat, sizes, words.code), np.repeat(words.row, sizes[words.code]), len(texts))
 
     some = np.maximum(n_tokens, 1)
     chars_per_token = word_chars / some

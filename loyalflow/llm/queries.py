@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loyalflow.llm import decontaminate, fertility, license_scan, near_duplicates, url_rules
+from loyalflow.llm import decontaminate, fertility, license_scan, near_duplicates, packing, url_rules
 
 #: Hosts and directories that a crawl of the example domains allows or blocks.
 URL_RULES_SQL = """
@@ -75,3 +75,8 @@ def license_labels(spark: SparkSession, path: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, path: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their four-word shingles."""
     return near_duplicates.group_near_duplicates(_read(spark, path, "documents"), shingle=4)
+
+
+def packed_sequences(spark: SparkSession, path: str) -> DataFrame:
+    """Place of every document in training sequences of 4096 tokens."""
+    return packing.pack_documents(_read(spark, path, "documents"), _vocabulary("word_bpe_49k.json"))

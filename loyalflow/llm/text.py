@@ -84,6 +84,13 @@ def plain_words(texts: pa.Array) -> Words:
     return split_words(translate(texts, PLAIN))
 
 
+def gather(parts: np.ndarray, sizes: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Concatenate the chosen parts of a flat array of parts with these sizes."""
+    begins, used = np.cumsum(sizes) - sizes, sizes[chosen]
+    within = np.arange(used.sum()) - np.repeat(np.cumsum(used) - used, used)
+    return parts[np.repeat(begins[chosen], used) + within]
+
+
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of each run of ``width`` consecutive values (uint64)."""
     n = len(values) - width + 1
