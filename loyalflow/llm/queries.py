@@ -10,7 +10,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loyalflow.llm import decontaminate, fertility, license_scan, near_duplicates, packing, url_rules
+from loyalflow.llm import (
+    decontaminate,
+    fertility,
+    license_scan,
+    line_runs,
+    near_duplicates,
+    packing,
+    url_rules,
+)
 
 #: Hosts and directories that a crawl of the example domains allows or blocks.
 URL_RULES_SQL = """
@@ -80,3 +88,8 @@ def near_duplicate_groups(spark: SparkSession, path: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, path: str) -> DataFrame:
     """Place of every document in training sequences of 4096 tokens."""
     return packing.pack_documents(_read(spark, path, "documents"), _vocabulary("word_bpe_49k.json"))
+
+
+def texts_without_repeated_runs(spark: SparkSession, path: str) -> DataFrame:
+    """Every document without later copies of passages of 50 words or more."""
+    return line_runs.delete_repeated_runs(_read(spark, path, "documents"))
