@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loyalflow.llm import (
+    credentials,
     decontaminate,
     fertility,
     license_scan,
@@ -93,3 +94,17 @@ def packed_sequences(spark: SparkSession, path: str) -> DataFrame:
 def texts_without_repeated_runs(spark: SparkSession, path: str) -> DataFrame:
     """Every document without later copies of passages of 50 words or more."""
     return line_runs.delete_repeated_runs(_read(spark, path, "documents"))
+
+
+def credential_spans(spark: SparkSession, path: str) -> DataFrame:
+    """Places in every document that hold a credential."""
+    found = credentials.find_credentials(_read(spark, path, "documents"))
+    known = F.filter("spans", lambda span: span["kind"] != credentials.INFERRED)
+    count = lambda kind: F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["first"], x["end"])), ",")
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in credentials.PATTERNS),
+        F.sha2(listed(known), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
