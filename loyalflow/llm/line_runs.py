@@ -130,4 +130,5 @@ def delete_repeated_runs(documents: DataFrame, key: str = "doc_id", text: str =
     )
     changed = F.when(F.col("gone").isNull(), F.col(f"d.`{text}`")).otherwise(rest).alias(text)
     same = F.col(f"d.`{key}`").eqNullSafe(F.col("g.key")) & (_digest(F.col(f"d.`{text}`")) == F.col("g.digest"))
-    return documents.alias("d").join(gone.alias("g"), same, "left").select(*(changed if name == text else c for name, c in zip(documents.columns, columns)))
+    # What is deleted grows with the documents, so it is never broadcast to them.
+    return documents.alias("d").join(gone.alias("g").hint("merge"), same, "left").select(*(changed if name == text else c for name, c in zip(documents.columns, columns)))
