@@ -14,6 +14,7 @@ from loyalflow.llm import (
     credentials,
     decontaminate,
     fertility,
+    language_model,
     license_scan,
     line_runs,
     near_duplicates,
@@ -108,3 +109,10 @@ def credential_spans(spark: SparkSession, path: str) -> DataFrame:
         F.sha2(listed(known), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def text_likelihood(spark: SparkSession, path: str) -> DataFrame:
+    """Likelihood of every document under a model of nine tenths of them."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10
+    scored = language_model.score_texts(_read(spark, path, "documents").withColumn("learn", fold != 0), "learn")
+    return scored.select("doc_id", (~F.col("learn")).alias("held_out"), *scored.columns[2:])

@@ -114,18 +114,27 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
 
-def word_hashes(words: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each string (uint64), the same in every task.
+def span_hashes(letters: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of a byte array (uint64), wherever it stands.
 
-    It is a polynomial in the bytes, so prefix sums give all strings of the array at once.
+    It is a polynomial in the bytes, so prefix sums give all spans at once.
     """
+    values = mix(letters.astype(np.uint64))
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(values * np.cumprod(np.full(len(values), BASE)))])
+    back = np.concatenate([[np.uint64(1)], np.cumprod(np.full(len(values), BASE_INVERSE))])
+    return mix((sums[end] - sums[begin]) * back[begin])
+
+
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string (uint64), the same in every task."""
+    letters, ends = letters_of(words)
+    return span_hashes(letters, ends[:-1], ends[1:])
+
+
+def letters_of(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all strings in a row, with the offsets of the strings."""
     _, offsets, data = words.buffers()
+    if data is None or not len(words):
+        return np.empty(0, np.uint8), np.zeros(len(words) + 1, np.int64)
     ends = np.frombuffer(offsets, np.int32)[words.offset : words.offset + len(words) + 1].astype(np.int64)
-    if data is None or not len(words) or ends[0] == ends[-1]:
-        return np.zeros(len(words), np.uint64)
-    letters = mix(np.frombuffer(data, np.uint8)[ends[0] : ends[-1]].astype(np.uint64))
-    ends = ends - ends[0]
-    powers = np.cumprod(np.full(len(letters), BASE))
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(letters * powers)])
-    back = np.concatenate([[np.uint64(1)], np.cumprod(np.full(len(letters), BASE_INVERSE))])
-    return mix((sums[ends[1:]] - sums[ends[:-1]]) * back[ends[:-1]])
+    return np.frombuffer(data, np.uint8)[ends[0] : ends[-1]], ends - ends[0]
