@@ -11,7 +11,7 @@ The plain counts reject texts of few words, of repeated passages and of mark-up
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -161,6 +161,24 @@ def _measure(texts: pa.Array, vocabulary, is_byte: np.ndarray, bands: dict[str,
     ]
 
 
+def _measurer(vocabulary_file: str, bands: dict[str, Band] | None) -> Callable[[], Callable[[pa.Array], list[pa.Array]]]:
+    """What a task calls to load the vocabulary, which gives a function that measures texts."""
+    with open(vocabulary_file, "rb") as file:
+        model = file.read()
+
+    def load() -> Callable[[pa.Array], list[pa.Array]]:
+        import sentencepiece
+
+        vocabulary = sentencepiece.SentencePieceProcessor(model_proto=model)
+        is_byte = np.array([vocabulary.is_byte(i) for i in range(vocabulary.vocab_size())])
+        return lambda texts: _measure(texts, vocabulary, is_byte, bands or BANDS)
+
+    return load
+
+
+COLUMNS = [part.split()[0] for part in SCHEMA.split(", ")]
+
+
 def measure_fertility(
     documents: DataFrame, vocabulary_file: str, key: str = "doc_id", text: str = "text", bands: dict[str, Band] | None = None
 ) -> DataFrame:
@@ -171,19 +189,24 @@ def measure_fertility(
     are not read. A null or empty text has no words, so it fails. A text is measured whole,
     whatever its length.
     """
-    with open(vocabulary_file, "rb") as file:
-        model = file.read()
-    bands = bands or BANDS
+    load = _measurer(vocabulary_file, bands)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import sentencepiece
-
-        vocabulary = sentencepiece.SentencePieceProcessor(model_proto=model)
-        is_byte = np.array([vocabulary.is_byte(i) for i in range(vocabulary.vocab_size())])
+        measured = load()
         for block in blocks(batches, "text"):
-            columns = _measure(block.column("text"), vocabulary, is_byte, bands)
-            yield pa.RecordBatch.from_arrays([block.column("key"), *columns], names)
+            yield pa.RecordBatch.from_arrays([block.column("key"), *measured(block.column("text"))], [key, *COLUMNS])
 
-    names = [key, *(part.split()[0] for part in SCHEMA.split(", "))]
     source = documents.select(documents[key].alias("key"), documents[text].cast("string").alias("text"))
     return source.mapInArrow(measure, f"`{key}` {source.schema['key'].dataType.simpleString()}, {SCHEMA}")
+
+
+def keep_fluent(documents: DataFrame, vocabulary_file: str, text: str = "text", bands: dict[str, Band] | None = None) -> DataFrame:
+    """The rows of ``documents`` that ``measure_fertility`` keeps, with all their columns."""
+    load = _measurer(vocabulary_file, bands)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        measured = load()
+        for block in blocks(batches, text):
+            yield block.filter(measured(block.column(text))[COLUMNS.index("kept")])
+
+    return documents.mapInArrow(keep, documents.schema)

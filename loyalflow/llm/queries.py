@@ -37,13 +37,14 @@ def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{path.rstrip('/')}/{table}.parquet")
 
 
-def _vocabulary(name: str) -> str:
+def vocabulary(name: str) -> str:
+    """Path of a public tokenizer's file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def quality_by_fertility(spark: SparkSession, path: str) -> DataFrame:
     """Word and repetition counts, vocabulary measures and verdict of every document."""
-    return fertility.measure_fertility(_read(spark, path, "documents"), _vocabulary("piece_bpe_32k.model"))
+    return fertility.measure_fertility(_read(spark, path, "documents"), vocabulary("piece_bpe_32k.model"))
 
 
 def url_verdicts(spark: SparkSession, path: str) -> DataFrame:
@@ -89,7 +90,7 @@ def near_duplicate_groups(spark: SparkSession, path: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, path: str) -> DataFrame:
     """Place of every document in training sequences of 4096 tokens."""
-    return packing.pack_documents(_read(spark, path, "documents"), _vocabulary("word_bpe_49k.json"))
+    return packing.pack_documents(_read(spark, path, "documents"), vocabulary("word_bpe_49k.json"))
 
 
 def texts_without_repeated_runs(spark: SparkSession, path: str) -> DataFrame:
