@@ -7,14 +7,15 @@ holds every distinct value in a single task; at a billion customers that task is
 
 The plan here keeps all work distributed and exact:
 
-1. One pass computes n and a few hundred approximate cut values (``percentile_approx``,
-   a bounded sketch per task). They only split the value range into buckets.
-2. Every value is tagged with its bucket; an exact count per bucket (at most a few hundred
+1. The column is reduced to (value, count) rows, so a value repeated a billion times is one
+   row. All later steps work on these rows only.
+2. A few hundred approximate cut values (``percentile_approx``, a bounded sketch per task)
+   split the value range into buckets.
+3. Every value is tagged with its bucket; an exact count per bucket (at most a few hundred
    rows after map-side aggregation, gathered into one array) gives each bucket's rank span.
-3. The ranks ``floor(p(n-1))`` and ``ceil(p(n-1))`` fall in known buckets. Only the values
-   of those buckets are kept, collapsed to (value, count) so a value repeated a billion
-   times is one row, and ranked inside their bucket with a window partitioned by bucket.
-4. The two neighbouring values are interpolated.
+4. The ranks ``floor(p(n-1))`` and ``ceil(p(n-1))`` fall in known buckets. Only the values
+   of those buckets are ranked, with a window partitioned by bucket.
+5. The two neighbouring values are interpolated.
 
 Correctness never depends on the quality of the approximate cuts: they only decide how
 much lands in the buckets that get ranked. The cut frame is one small broadcast, reused
@@ -64,15 +65,18 @@ def exact_quantiles_by(
     share each pass over the data.
     """
     names = _names(probs, names)
-    values = df.select(F.col(key).alias("k"), F.col(column).cast("double").alias("v")).where(
-        F.col("v").isNotNull()
+    values = (
+        df.select(F.col(key).alias("k"), F.col(column).cast("double").alias("v"))
+        .where(F.col("v").isNotNull())
+        .groupBy("k", "v")
+        .agg(F.count(F.lit(1)).alias("c"))
     )
 
     grid_probs = [i / grid for i in range(1, grid)]
     stats = (
         values.groupBy("k")
         .agg(
-            F.count(F.lit(1)).alias("n"),
+            F.sum("c").alias("n"),
             F.percentile_approx("v", grid_probs, accuracy).alias("cuts"),
         )
         .select("k", "n", F.array_sort(F.array_distinct("cuts")).alias("cuts"))
@@ -95,13 +99,13 @@ def exact_quantiles_by(
         (F.col("k") == F.col("bk"))
         & (F.col("lo").isNull() | (F.col("v") > F.col("lo")))
         & (F.col("hi").isNull() | (F.col("v") <= F.col("hi"))),
-    ).select("k", "v", "bucket")
+    ).select("k", "v", "c", "bucket")
 
     # Exact count per bucket, gathered per key into one sorted array (a few hundred
     # entries) with the running end rank of each bucket.
     hist = (
         bucketed.groupBy("k", "bucket")
-        .agg(F.count(F.lit(1)).alias("c"))
+        .agg(F.sum("c").alias("c"))
         .groupBy("k")
         .agg(F.array_sort(F.collect_list(F.struct("bucket", "c"))).alias("hist"))
         .select(
@@ -153,14 +157,12 @@ def exact_quantiles_by(
         )
     )
 
-    # Only the wanted buckets are ranked, as (value, count) rows, one window per bucket.
+    # Only the wanted buckets are ranked, one window per bucket.
     in_place = Window.partitionBy("k", "bucket").orderBy("v").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     runs = (
         bucketed.join(F.broadcast(located.select("k", "bucket")), ["k", "bucket"], "left_semi")
-        .groupBy("k", "bucket", "v")
-        .agg(F.count(F.lit(1)).alias("c"))
         .select(
             F.col("k").alias("run_k"),
             F.col("bucket").alias("run_bucket"),

@@ -39,8 +39,9 @@ OFFER_COLUMNS = (
 
 
 def drop_repeated_profiles(members: DataFrame) -> DataFrame:
-    """One row per customer_id. Rows sharing a customer_id are exact copies."""
-    return members.dropDuplicates(["customer_id"])
+    """One row per customer_id. Rows sharing a customer_id are exact copies, so comparing
+    whole rows gives the same result and lets Spark aggregate by hashing."""
+    return members.distinct()
 
 
 def drop_placeholder_ages(members: DataFrame, placeholder: int = vocab.PLACEHOLDER_AGE) -> DataFrame:
@@ -49,11 +50,12 @@ def drop_placeholder_ages(members: DataFrame, placeholder: int = vocab.PLACEHOLD
 
 
 def impute_income(members: DataFrame) -> DataFrame:
-    """Fill NULL income with the exact median of the non-NULL incomes."""
+    """Fill NULL income with the exact median of the non-NULL incomes.
+
+    The median is a scalar subquery, so a report that doesn't use income never computes it.
+    """
     median = exact_quantiles(members, "income", [0.5], ["median_income"])
-    return members.crossJoin(F.broadcast(median)).withColumn(
-        "income", F.coalesce(F.col("income"), F.col("median_income"))
-    ).drop("median_income")
+    return members.withColumn("income", F.coalesce(F.col("income"), median.scalar()))
 
 
 def age_bands(df: DataFrame, edges=vocab.AGE_EDGES, labels=vocab.AGE_LABELS) -> DataFrame:

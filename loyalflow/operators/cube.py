@@ -3,16 +3,16 @@
 A selection is (offer_type, gender, age_group, channel), each a value or ``All``. The
 dashboard recomputes one cohort per click; here all cells come out of one plan:
 
-1. Journey rows are reduced to one row per (offer_type, gender, age_group, channel
-   flags, customer) with delivery, view and completion counts (map-side partial sums).
-2. Each reduced row is expanded to every cell it belongs to: its own value or ``All``
-   per dimension (only ``All`` for a NULL value, so NULL never forms a cell), and ``All``
-   plus each channel its offer uses. That is at most 2 x 2 x 2 x 5 = 40 rows.
-3. Rows are summed per (cell, customer), so a customer counts once per cell.
-4. Per-card purchase totals (one row per card, aggregated before the join) are joined
-   by customer, and each cell is summed.
-
-Cells are not additive: a customer sits in several offer-type and channel cells, and
+1. Journey rows are reduced to one row per (offer_type, channel flags, customer) with
+   delivery, view and completion counts (map-side partial sums).
+2. Each reduced row is expanded to the offer-type and channel cells it belongs to, at most
+   2 x 5 = 10, and summed per cell and customer, so a customer counts once per cell.
+3. Per-card purchase totals (one row per card, aggregated before the join) are joined by
+   customer, and each cell is summed by gender and age band.
+4. A customer has one gender and one age band, so the ``All`` cells of these two are sums of
+   the few hundred rows that are left.
+
+Offer types and channels are not additive: a customer sits in several offer-type and channel cells, and
 revenue is all spend of the cell's reached customers. Cells with no rows do not appear.
 """
 
@@ -29,10 +29,6 @@ from loyalflow.operators.performance import JOURNEY_PREFIX_SQL
 CUBE_KEYS = ("offer_type", "gender", "age_group", "channel")
 
 
-def _value_or_all(c: Column) -> Column:
-    return F.when(c.isNull(), F.array(F.lit(vocab.ALL))).otherwise(F.array(c, F.lit(vocab.ALL)))
-
-
 def _channels_or_all() -> Column:
     named = [
         F.when(F.coalesce(F.col(flag), F.lit(False)), F.lit(name))
@@ -41,48 +37,50 @@ def _channels_or_all() -> Column:
     return F.array_compact(F.array(F.lit(vocab.ALL), *named))
 
 
+def _rolled_up(cells: DataFrame, key: str, measures: list[str]) -> DataFrame:
+    """Add the cells that sum over all values of ``key``; NULL is no value of its own."""
+    keys = [name for name in CUBE_KEYS if name != key]
+    every = cells.groupBy(*keys).agg(*(F.sum(m).alias(m) for m in measures)).withColumn(key, F.lit(vocab.ALL))
+    return cells.where(F.col(key).isNotNull()).unionByName(every)
+
+
 def cohort_cube(journey: DataFrame, purchases: DataFrame, customers: DataFrame) -> DataFrame:
+    """KPIs of every selection of offer type, gender, age band and channel.
+
+    A customer can be in several offer types and channels, so rows are expanded to these (ten
+    cells at most) and counted once per customer and cell. Gender and age band are one per
+    customer, so their totals are sums over the few hundred resulting cells.
+    """
     flags = list(vocab.CHANNEL_FLAG.values())
-    reduced = journey.groupBy("offer_type", "gender", "age_group", *flags, "customer_id").agg(
+    person = ["gender", "age_group", "customer_id"]
+    reduced = journey.groupBy("offer_type", *person, *flags).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("was_viewed")).alias("viewed"),
         F.count_if(F.col("was_completed")).alias("completed"),
     )
-    expanded = reduced.select(
-        F.explode(_value_or_all(F.col("offer_type"))).alias("offer_type"),
-        "gender",
-        "age_group",
-        *flags,
-        "customer_id",
-        "rows",
-        "viewed",
-        "completed",
-    )
-    expanded = expanded.withColumn("gender", F.explode(_value_or_all(F.col("gender"))))
-    expanded = expanded.withColumn("age_group", F.explode(_value_or_all(F.col("age_group"))))
-    expanded = expanded.withColumn("channel", F.explode(_channels_or_all())).drop(*flags)
-
-    per_customer = expanded.groupBy(*CUBE_KEYS, "customer_id").agg(
+    types = F.array_compact(F.array(F.col("offer_type"), F.lit(vocab.ALL)))
+    expanded = reduced.withColumn("offer_type", F.explode(types)).withColumn("channel", F.explode(_channels_or_all()))
+    per_customer = expanded.groupBy("offer_type", "channel", *person).agg(
         F.sum("rows").alias("rows"),
         F.sum("viewed").alias("viewed"),
         F.sum("completed").alias("completed"),
     )
     with_spend = per_customer.join(spend_totals(purchases), "customer_id", "left")
+    sums = {
+        "rows": "rows", "viewed": "viewed", "completed": "completed",
+        "revenue": "total_spend", "amounts": "num_transactions", "transactions": "purchase_rows",
+    }
     cells = with_spend.groupBy(*CUBE_KEYS).agg(
-        F.count(F.lit(1)).alias("customers_reached"),
-        F.sum("rows").alias("rows"),
-        F.sum("viewed").alias("viewed"),
-        F.sum("completed").alias("completed"),
-        F.sum("total_spend").alias("revenue"),
-        F.sum("num_transactions").alias("amounts"),
-        F.sum("purchase_rows").alias("transactions"),
+        F.count(F.lit(1)).alias("customers_reached"), *(F.sum(c).alias(name) for name, c in sums.items())
     )
-    base = customers.agg(F.count(F.lit(1)).alias("base"))
-    return cells.crossJoin(F.broadcast(base)).select(
+    for key in ("gender", "age_group"):
+        cells = _rolled_up(cells, key, ["customers_reached", *sums])
+    base = customers.agg(F.count(F.lit(1))).scalar()
+    return cells.select(
         *CUBE_KEYS,
         F.coalesce(F.col("revenue").cast("double"), F.lit(0.0)).alias("revenue"),
         F.col("customers_reached").cast("long").alias("customers_reached"),
-        pct_or_zero(F.col("customers_reached"), F.col("base")).alias("reach_pct"),
+        pct_or_zero(F.col("customers_reached"), base).alias("reach_pct"),
         F.coalesce(F.col("transactions"), F.lit(0)).cast("long").alias("transactions"),
         F.try_divide(F.col("revenue").cast("double"), F.col("amounts").cast("double")).alias(
             "avg_transaction"

@@ -36,7 +36,7 @@ def event_kind(event: Column) -> Column:
 
 
 def parse_events(activity: DataFrame) -> DataFrame:
-    """Parse payloads and classify events, row by row (no deduplication)."""
+    """Parse payloads, row by row (no deduplication)."""
     payload = parse_payload(F.col("value"))
     return activity.select(
         "event_id",
@@ -44,7 +44,6 @@ def parse_events(activity: DataFrame) -> DataFrame:
         "event",
         "ts",
         payload.alias("_p"),
-        event_kind(F.col("event")).alias("kind"),
     ).select(
         "event_id",
         "customer_id",
@@ -54,7 +53,6 @@ def parse_events(activity: DataFrame) -> DataFrame:
         F.col("_p.amount").alias("amount"),
         F.col("_p.reward").alias("reward"),
         F.col("_p.is_malformed").alias("is_malformed"),
-        "kind",
     )
 
 
@@ -62,36 +60,19 @@ def split_event_log(activity: DataFrame) -> DataFrame:
     """One row per event_id with parsed payload fields, ``is_malformed`` and ``kind``.
 
     Rows sharing an event_id are repeated deliveries of one event (exact copies), so any
-    one of them stands for the event. ``dropDuplicates`` is a hash aggregate with a
-    map-side partial step: copies collapse before the shuffle by event_id.
+    one of them stands for the event. Payloads are parsed first: their text stays out of the
+    shuffle, and only fixed-width fields are left to aggregate, which Spark does by hashing
+    with a map-side step. Copies also agree in ``event``, so a filter on it reaches the scan.
     """
-    return parse_events(activity.dropDuplicates(["event_id"])).select(*EVENT_COLUMNS)
+    parsed = parse_events(activity).dropDuplicates(["event_id", "event"])
+    return parsed.withColumn("kind", event_kind(F.col("event"))).select(*EVENT_COLUMNS)
 
 
 def events_of_kind(events: DataFrame, kind: str) -> DataFrame:
     if kind not in KINDS:
         raise ValueError(f"unknown event kind {kind!r}; expected one of {KINDS}")
-    return events.where(F.col("kind") == F.lit(kind))
-
-
-def split_events(events: DataFrame) -> dict[str, DataFrame]:
-    """The four per-kind outputs; rows of NULL kind go to none of them."""
-    return {kind: events_of_kind(events, kind) for kind in KINDS}
-
-
-def write_event_kinds(events: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Store the four per-kind outputs as one table partitioned by kind.
-
-    One job writes all four folders (``kind=received`` and so on) with no extra shuffle:
-    each task writes its rows into the folder of their kind. Readers that filter on kind
-    prune to one folder.
-    """
-    (
-        events.where(F.col("kind").isNotNull())
-        .write.mode(mode)
-        .partitionBy("kind")
-        .parquet(path)
-    )
+    name = next(name for name, known in vocab.EVENT_KINDS.items() if known == kind)
+    return events.where(F.col("event") == name)
 
 
 def campaign_weeks(transactions: DataFrame, origin: str | dt.date = "2025-03-03") -> DataFrame:

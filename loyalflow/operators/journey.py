@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loyalflow.operators.cleaning import CLEAN_CUSTOMERS_CTE, CLEAN_OFFERS_CTE
-from loyalflow.operators.events import PARSED_EVENTS_CTE
+from loyalflow.operators.events import PARSED_EVENTS_CTE, events_of_kind
 
 JOURNEY_COLUMNS = (
     "customer_id",
@@ -76,12 +76,12 @@ def exposures_from_events(events: DataFrame) -> DataFrame:
     time; repeat receipts of a pair share their flags. Views and completions are reduced
     to one row per pair first, so many views of a pair never multiply receipts.
     """
-    receipts = events.where(F.col("kind") == "received").select(
+    receipts = events_of_kind(events, "received").select(
         "event_id", "customer_id", "offer_id", F.col("ts").alias("received_at")
     )
     # Both flags of a pair come from one aggregate over its views and completions.
     outcomes = (
-        events.where(F.col("kind").isin("viewed", "completed") & F.col("offer_id").isNotNull())
+        events.where(F.col("event").isin("offer viewed", "offer completed") & F.col("offer_id").isNotNull())
         .groupBy("customer_id", "offer_id")
         .agg(
             F.bool_or(F.col("kind") == "viewed").alias("was_viewed"),

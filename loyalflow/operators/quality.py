@@ -15,10 +15,6 @@ from loyalflow.operators.cleaning import CLEAN_CUSTOMERS_CTE, CLEAN_OFFERS_CTE
 from loyalflow.operators.events import PARSED_EVENTS_CTE
 
 
-def _distinct_ids_where(test, id_col: str = "customer_id"):
-    return F.count_distinct(F.when(test, F.col(id_col)))
-
-
 def raw_profile_quality_report(
     members: DataFrame,
     placeholder: int = vocab.PLACEHOLDER_AGE,
@@ -33,35 +29,27 @@ def raw_profile_quality_report(
     age = F.col("age")
     income = F.col("income")
     joined = F.col("joined_yyyymmdd")
-    counts = members.agg(
-        F.count(F.lit(1)).alias("rows"),
-        _distinct_ids_where(age == placeholder).alias("placeholder_age"),
-        _distinct_ids_where(income.isNull()).alias("missing_income"),
-        _distinct_ids_where(F.col("gender").isNull()).alias("missing_gender"),
-        _distinct_ids_where(age.isNull()).alias("missing_age"),
-        _distinct_ids_where(joined.isNull()).alias("missing_join_date"),
-        _distinct_ids_where(joined.isNotNull() & parse_yyyymmdd(joined).isNull()).alias(
-            "invalid_join_date"
-        ),
-        _distinct_ids_where(
-            age.isNotNull() & (age != placeholder) & ((age < age_edges[0]) | (age >= age_edges[-1]))
-        ).alias("unbanded_age"),
-        _distinct_ids_where(
-            income.isNotNull() & ((income < income_edges[0]) | (income >= income_edges[-1]))
-        ).alias("unbanded_income"),
+    tests = {
+        "placeholder_age": age == placeholder,
+        "missing_income": income.isNull(),
+        "missing_gender": F.col("gender").isNull(),
+        "missing_age": age.isNull(),
+        "missing_join_date": joined.isNull(),
+        "invalid_join_date": joined.isNotNull() & parse_yyyymmdd(joined).isNull(),
+        "unbanded_age": (age != placeholder) & ((age < age_edges[0]) | (age >= age_edges[-1])),
+        "unbanded_income": (income < income_edges[0]) | (income >= income_edges[-1]),
+    }
+    # One shuffle by card: first equal rows collapse, then the rows of a card.
+    distinct_rows = members.groupBy(*members.columns).agg(F.count(F.lit(1)).alias("copies"))
+    per_card = distinct_rows.groupBy("customer_id").agg(
+        F.sum("copies").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        *(F.bool_or(test).alias(name) for name, test in tests.items()),
     )
-    distinct_rows = members.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-    return counts.crossJoin(distinct_rows).select(
-        "rows",
-        (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
-        "placeholder_age",
-        "missing_income",
-        "missing_gender",
-        "missing_age",
-        "missing_join_date",
-        "invalid_join_date",
-        "unbanded_age",
-        "unbanded_income",
+    return per_card.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum("rows") - F.sum("distinct_rows"), F.lit(0)).alias("repeated_rows"),
+        *(F.count_if(name).alias(name) for name in tests),
     )
 
 
@@ -71,21 +59,15 @@ def event_log_quality_report(
     """Repeated deliveries, malformed payloads, unknown types, missing or pre-campaign
     times and late arrivals. Counts after ``rows``/``repeated_rows`` are over distinct
     event_ids; malformed rows are counted, never dropped."""
-    # One shuffle by event_id serves both the copy count and the per-event flags: copies
-    # of an event are identical, so any one of them stands for it.
-    per_event = activity.groupBy("event_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.first("ts").alias("ts"),
-        F.first("ingested_at").alias("ingested_at"),
-        F.first("value").alias("value"),
-        F.first("event").alias("event"),
-    )
-    one_per_event = per_event.select(
-        "copies",
-        "ts",
-        "ingested_at",
-        parse_payload(F.col("value")).is_malformed.alias("is_malformed"),
-        event_kind(F.col("event")).alias("kind"),
+    # Copies of an event are identical, so any one of them stands for it. Each row is parsed
+    # before the shuffle, which then carries no payload text.
+    one_per_event = (
+        activity.select(
+            "event_id", "event", "ts", "ingested_at", parse_payload(F.col("value")).is_malformed.alias("is_malformed")
+        )
+        .groupBy("event_id", "event")
+        .agg(F.count(F.lit(1)).alias("copies"), *(F.first(c).alias(c) for c in ("ts", "ingested_at", "is_malformed")))
+        .withColumn("kind", event_kind(F.col("event")))
     )
     origin_ts = as_date_literal(origin).cast("timestamp_ntz")
     late = F.col("ingested_at") > F.col("ts") + F.make_dt_interval(F.lit(0), F.lit(late_after_hours))

@@ -101,8 +101,8 @@ def dormant_customers(summary: DataFrame) -> DataFrame:
 def dormant_count(summary: DataFrame) -> DataFrame:
     """customers, active (spend above 0) and dormant = customers - active."""
     out = summary.agg(
-        F.count_distinct("customer_id").alias("customers"),
-        F.count_distinct(F.when(F.col("total_spend") > 0, F.col("customer_id"))).alias("active"),
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(F.col("total_spend") > 0).alias("active"),
     )
     return out.withColumn("dormant", F.col("customers") - F.col("active"))
 

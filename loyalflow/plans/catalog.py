@@ -5,13 +5,10 @@ the spend summary and the parsed event log as cached properties: each is a plan
 once and shared, so a report that reads the journey twice holds one plan for it and
 Spark's exchange reuse runs the shared shuffle once per query.
 
-With ``materialize=True`` the clean customer table, the spend summary and the per-buyer
-RFM measures are written once
-as Parquet tables under the session's shared checkpoint folder when first used. They
-feed an exact-quantile plan (the income median, the spend and RFM cut points) that reads
-its input several times; cutting their
-lineage keeps every downstream plan short, and a lost executor re-reads the written
-table instead of recomputing the quantiles.
+With ``materialize=True`` the spend summary and the per-buyer RFM measures are checkpointed
+when first used: each is read several times, by the plan of its cut points and by the report.
+Checkpoints lie in the session's shared folder, so a lost executor rereads them, and Spark
+deletes them once nothing refers to them (``spark.cleaner.referenceTracking.cleanCheckpoints``).
 """
 
 from __future__ import annotations
@@ -22,7 +19,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from loyalflow.operators import cleaning, events, journey, rfm, spend
-from loyalflow.session import work_dir
+from loyalflow.session import ensure_checkpoint_dir
 from loyalflow.sources.tables import BaseTables, load_tables
 
 AS_OF = "2025-09-21"
@@ -42,16 +39,12 @@ class Catalog:
         self.origin = origin
         self.materialize = materialize
 
-    def _keep(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` once as a Parquet table under the shared checkpoint folder and
-        read it back: the plan runs once, and the stored table carries the size and
-        row-count statistics the planner uses for join strategies."""
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Run the plan of ``df`` once, if derived tables are to be materialized."""
         if not self.materialize:
             return df
-        spark = df.sparkSession
-        target = work_dir(spark, f"catalog/{name}")
-        df.write.parquet(target)
-        return spark.read.parquet(target)
+        ensure_checkpoint_dir(df.sparkSession)
+        return df.checkpoint()
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, **kwargs) -> "Catalog":
@@ -59,7 +52,7 @@ class Catalog:
 
     @cached_property
     def customers(self) -> DataFrame:
-        return self._keep(cleaning.clean_customers(self.tables.members, self.as_of), "customers")
+        return cleaning.clean_customers(self.tables.members, self.as_of)
 
     @cached_property
     def offers(self) -> DataFrame:
@@ -87,7 +80,7 @@ class Catalog:
 
     @cached_property
     def summary(self) -> DataFrame:
-        return self._keep(spend.customer_spend_summary(self.customers, self.tables.purchases), "summary")
+        return self._keep(spend.customer_spend_summary(self.customers, self.tables.purchases))
 
     @cached_property
     def events(self) -> DataFrame:
@@ -107,4 +100,4 @@ class Catalog:
 
     @cached_property
     def rfm_measures(self) -> DataFrame:
-        return self._keep(rfm.rfm_measures(self.customers, self.event_transactions, self.as_of), "rfm_measures")
+        return self._keep(rfm.rfm_measures(self.customers, self.event_transactions, self.as_of))

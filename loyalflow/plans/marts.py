@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,7 +55,9 @@ def latest_run(spark: SparkSession, root: str) -> str | None:
     """The newest run recorded as complete under ``root`` (None before the first run)."""
     try:
         runs = spark.read.json(f"{root.rstrip('/')}/{RUNS}")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     row = runs.agg(F.max("run_id").alias("run_id")).first()
     return row["run_id"] if row else None

@@ -7,6 +7,7 @@ skewed partitions of a join (a store guest card can own a large share of all eve
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -52,14 +53,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's shared checkpoint folder, creating a local one only when unset.
 
     On a cluster ``spark.checkpoint.dir`` names a folder every executor can reach; it is read
-    from the session and never replaced. Only a session without it (a local run or a test)
-    gets a fresh local folder.
+    from the session and never replaced. A session without it gets a fresh local folder if it
+    runs in one process, and an error otherwise: executors can't see each other's folders.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[.*\])?", master):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all executors of {master} share")
         configured = tempfile.mkdtemp(prefix="loyalflow-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
     spark.sparkContext.setCheckpointDir(configured)

@@ -1,13 +1,15 @@
 """Reading the five raw tables with declared schemas.
 
-A stored table whose columns are missing or typed differently fails the read instead of
+A table with a file whose columns are missing or typed differently fails the read instead of
 being coerced: Spark, given a user schema, would silently return NULL for a missing column.
-The check reads only Parquet footers (no job runs over the data).
+The check reads only Parquet footers, on the executors when a table has several files.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+import re
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,27 +42,66 @@ def check_schema(name: str, stored: T.StructType, declared: T.StructType) -> Non
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
 
 
+def file_schemas(spark: SparkSession, files: list[str]) -> dict[str, T.StructType]:
+    """The different schemas of some Parquet files, each by one file that has it."""
+
+    def read(batches):
+        import pyarrow as pa
+        from pyarrow import fs, parquet
+        from pyspark.sql.pandas.types import from_arrow_schema
+
+        for batch in batches:
+            found = []
+            for name in batch.column("file").to_pylist():
+                system, path = fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", name))
+                schema = parquet.read_schema(path, filesystem=system)
+                found.append(from_arrow_schema(schema, prefer_timestamp_ntz=True).json())
+            yield pa.RecordBatch.from_arrays([batch.column("file"), pa.array(found, pa.string())], ["file", "stored"])
+
+    tasks = min(len(files), 1000)
+    listed = spark.createDataFrame([(name,) for name in files], "file string").repartition(tasks)
+    rows = listed.mapInArrow(read, "file string, stored string").groupBy("stored").agg(F.min("file").alias("file")).collect()
+    return {row["file"]: T.StructType.fromJson(json.loads(row["stored"])) for row in rows}
+
+
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one base table from ``{path}/{name}.parquet`` with its declared schema."""
     declared = BASE_TABLES[name]
     location = table_path(path, name)
-    check_schema(name, spark.read.parquet(location).schema, declared)
+    stored = spark.read.parquet(location)
+    check_schema(name, stored.schema, declared)
+    files = stored.inputFiles()
+    if len(files) > 1:
+        for file, schema in file_schemas(spark, files).items():
+            check_schema(f"{name}, file {file}", schema, declared)
     return spark.read.schema(declared).parquet(location)
 
 
-@dataclass(frozen=True)
 class BaseTables:
-    """The five raw tables, each a lazy DataFrame read with its declared schema."""
+    """The five raw tables, each read with its declared schema when it is first used."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark, self._path = spark, path
+
+    @cached_property
+    def members(self) -> DataFrame:
+        return read_table(self._spark, self._path, "members")
+
+    @cached_property
+    def promotions(self) -> DataFrame:
+        return read_table(self._spark, self._path, "promotions")
+
+    @cached_property
+    def deliveries(self) -> DataFrame:
+        return read_table(self._spark, self._path, "deliveries")
 
-    members: DataFrame
-    promotions: DataFrame
-    deliveries: DataFrame
-    purchases: DataFrame
-    activity: DataFrame
+    @cached_property
+    def purchases(self) -> DataFrame:
+        return read_table(self._spark, self._path, "purchases")
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "BaseTables":
-        return cls(**{name: read_table(spark, path, name) for name in BASE_TABLES})
+    @cached_property
+    def activity(self) -> DataFrame:
+        return read_table(self._spark, self._path, "activity")
 
     def items(self):
         return [(name, getattr(self, name)) for name in BASE_TABLES]
@@ -72,8 +113,8 @@ class BaseTables:
 
 
 def load_tables(spark: SparkSession, path: str) -> BaseTables:
-    """Load the five base tables stored under ``path``."""
-    return BaseTables.load(spark, path)
+    """The five base tables stored under ``path``."""
+    return BaseTables(spark, path)
 
 
 def table_row_counts(tables: BaseTables) -> DataFrame:
