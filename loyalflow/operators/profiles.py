@@ -197,6 +197,24 @@ def completion_by_tenure(journey: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def completion_by_income_band(journey: DataFrame) -> DataFrame:
+    """Deliveries, completions and completion rate per income band, each delivery weighing one."""
+    out = (
+        journey.where(F.col("income_group").isNotNull())
+        .groupBy("income_group")
+        .agg(
+            F.count_distinct("customer_id").alias("customers"),
+            F.count(F.lit(1)).alias("received"),
+            F.count_if(F.col("was_completed")).alias("completed"),
+        )
+    )
+    rate = F.col("completed") / F.col("received")
+    order = label_position(F.col("income_group"), vocab.INCOME_LABELS).alias("band_order")
+    return out.select(
+        "income_group", order, "customers", "received", "completed", rate.alias("completion_rate"), (100 * rate).alias("completion_pct")
+    )
+
+
 SEGMENT_OFFER_RESPONSE_SQL = f"{COHORT_PREFIX_SQL}, {SPEND_SUMMARY_CTE}" + """
     SELECT s.segment,
            CASE s.segment WHEN 'Low Value' THEN 1 WHEN 'Mid Value' THEN 2 WHEN 'High Value' THEN 3 END AS segment_order,
@@ -213,3 +231,9 @@ COMPLETION_BY_TENURE_SQL = COHORT_PREFIX_SQL + """
     FROM journey j JOIN customers c ON c.customer_id = j.customer_id
     WHERE c.member_since IS NOT NULL
     GROUP BY c.member_since"""
+COMPLETION_BY_INCOME_BAND_SQL = COHORT_PREFIX_SQL + """
+    SELECT income_group, list_position(['<40K', '40-60K', '60-80K', '80-100K', '100-120K', '120K+'], income_group) AS band_order,
+           count(DISTINCT customer_id) AS customers, count(*) AS received, count(*) FILTER (WHERE was_completed) AS completed,
+           CAST(count(*) FILTER (WHERE was_completed) AS DOUBLE) / count(*) AS completion_rate,
+           100 * CAST(count(*) FILTER (WHERE was_completed) AS DOUBLE) / count(*) AS completion_pct
+    FROM journey WHERE income_group IS NOT NULL GROUP BY income_group"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -122,6 +122,27 @@ def segment_revenue(summary: DataFrame) -> DataFrame:
     )
 
 
+def weekly_revenue_by_segment(purchases: DataFrame, summary: DataFrame) -> DataFrame:
+    """Revenue of each spend segment per week, and its share of the week.
+
+    Purchases are summed per card and week before they meet the segments.
+    """
+    per_card = purchases.groupBy("customer_id", "week").agg(F.sum("amount").alias("revenue"))
+    weekly = (
+        per_card.join(summary.select("customer_id", "segment"), "customer_id")
+        .groupBy("week", "segment")
+        .agg(F.coalesce(F.sum("revenue"), F.lit(0)).cast(SPEND).alias("revenue"))
+    )
+    total = F.sum("revenue").over(Window.partitionBy("week"))
+    return weekly.select(
+        "week",
+        "segment",
+        label_position(F.col("segment"), vocab.SEGMENTS).alias("segment_order"),
+        "revenue",
+        (100 * F.try_divide(F.col("revenue").cast("double"), total.cast("double"))).alias("share_pct"),
+    )
+
+
 # Reference SQL (DuckDB), built on the clean customer table.
 
 SPEND_SUMMARY_CTE = """
@@ -167,3 +188,11 @@ SEGMENT_REVENUE_SQL = SPEND_PREFIX_SQL + """
            CASE segment WHEN 'Low Value' THEN 1 WHEN 'Mid Value' THEN 2 WHEN 'High Value' THEN 3 END AS segment_order,
            count(*) AS customers, sum(total_spend) AS total_spend
     FROM summary GROUP BY segment"""
+WEEKLY_REVENUE_BY_SEGMENT_SQL = SPEND_PREFIX_SQL + """,
+    weekly AS (
+        SELECT p.week, s.segment, CAST(coalesce(sum(p.amount), 0) AS DECIMAL(22, 2)) AS revenue
+        FROM purchases p JOIN summary s ON s.customer_id = p.customer_id GROUP BY p.week, s.segment
+    )
+    SELECT week, segment, list_position(['Low Value', 'Mid Value', 'High Value'], segment) AS segment_order, revenue,
+           100 * CAST(revenue AS DOUBLE) / nullif(CAST(sum(revenue) OVER (PARTITION BY week) AS DOUBLE), 0) AS share_pct
+    FROM weekly"""

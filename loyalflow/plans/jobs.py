@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loyalflow.operators import (
+    attribution,
     cleaning,
     cohort as cohort_ops,
     cube,
@@ -20,6 +21,7 @@ from loyalflow.operators import (
     performance,
     profiles,
     quality,
+    retention,
     revenue,
     rfm,
     sketches,
@@ -396,3 +398,41 @@ def segment_offer_response(spark: SparkSession, path: str) -> DataFrame:
 def completion_by_tenure(spark: SparkSession, path: str) -> DataFrame:
     c = _catalog(spark, path)
     return profiles.completion_by_tenure(c.offer_journey, c.customers)
+
+
+def completion_by_income_band(spark: SparkSession, path: str) -> DataFrame:
+    return profiles.completion_by_income_band(_catalog(spark, path).journey)
+
+
+def weekly_revenue_by_segment(spark: SparkSession, path: str) -> DataFrame:
+    c = _catalog(spark, path)
+    return spend.weekly_revenue_by_segment(c.tables.purchases, c.summary)
+
+
+def purchase_retention(spark: SparkSession, path: str) -> DataFrame:
+    c = _catalog(spark, path)
+    return retention.purchase_retention(c.tables.purchases, c.customers)
+
+
+# Offer journeys in time order
+
+
+def ordered_offer_journey(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Write and return the journey table in which outcomes answer single receipts."""
+    c = _catalog(spark, path)
+    return _store(spark, attribution.ordered_offer_journey(c.events, c.tables.promotions), "ordered_offer_journey", out)
+
+
+def offer_response_time(spark: SparkSession, path: str) -> DataFrame:
+    return attribution.offer_response_time(ordered_offer_journey(spark, path))
+
+
+def revenue_attribution(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Write and return every transaction with the offer it is credited to."""
+    credited = attribution.revenue_attribution(_catalog(spark, path).events, ordered_offer_journey(spark, path))
+    return _store(spark, credited, "revenue_attribution", out)
+
+
+def campaign_roi(spark: SparkSession, path: str) -> DataFrame:
+    c = _catalog(spark, path)
+    return attribution.campaign_roi(c.tables.promotions, c.events, revenue_attribution(spark, path))

@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from loyalflow.operators import (
+    attribution,
     cleaning,
     cohort,
     cube,
@@ -17,6 +18,7 @@ from loyalflow.operators import (
     performance,
     profiles,
     quality,
+    retention,
     revenue,
     rfm,
     spend,
@@ -26,6 +28,13 @@ from loyalflow.sources import tables
 from oracle import compare
 
 REFERENCE_SQL = [
+    ("ordered_offer_journey", attribution.ORDERED_OFFER_JOURNEY_SQL),
+    ("offer_response_time", attribution.OFFER_RESPONSE_TIME_SQL),
+    ("revenue_attribution", attribution.REVENUE_ATTRIBUTION_SQL),
+    ("campaign_roi", attribution.CAMPAIGN_ROI_SQL),
+    ("purchase_retention", retention.PURCHASE_RETENTION_SQL),
+    ("completion_by_income_band", profiles.COMPLETION_BY_INCOME_BAND_SQL),
+    ("weekly_revenue_by_segment", spend.WEEKLY_REVENUE_BY_SEGMENT_SQL),
     ("load_base_tables", tables.LOAD_BASE_TABLES_SQL),
     ("clean_customers", cleaning.CLEAN_CUSTOMERS_SQL),
     ("clean_offers", cleaning.CLEAN_OFFERS_SQL),
