@@ -8,6 +8,7 @@ sequences are open, the fullest one closes.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections import defaultdict
@@ -16,6 +17,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +31,48 @@ OPEN_SEQUENCES = 65_536
 PIECES_PER_TASK = 200_000
 
 
+#: Words that need no regular expression to be split: letters, then a full stop or comma.
+SIMPLE = r"^[a-zß-öø-ÿ]+[.,]?$"
+
+
+class WordEncoder:
+    """Token ids of distinct words.
+
+    A definition that lower-cases text and splits it into runs of letters, digits and marks spends
+    most of its time on that. Simple words then go to a copy of it without these steps.
+    """
+
+    def __init__(self, definition: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.full, self.simple = Tokenizer.from_str(definition), None
+        parts = json.loads(definition)
+        normalizers = [x["type"] for x in (parts["normalizer"] or {}).get("normalizers", [])]
+        steps = (parts["pre_tokenizer"] or {}).get("pretokenizers", [])
+        if normalizers == ["NFC", "Replace", "Lowercase"] and [x["type"] for x in steps] == ["Split", "ByteLevel"]:
+            marks = {"type": "Punctuation", "behavior": "Isolated"}
+            parts |= {"normalizer": None, "pre_tokenizer": {"type": "Sequence", "pretokenizers": [marks, steps[1]]}}
+            self.simple = Tokenizer.from_str(json.dumps(parts))
+
+    def __call__(self, words: pa.Array) -> list[list[int]]:
+        if self.simple is None:
+            return self._encode(self.full, words)
+        # Special tokens are told by their exact letters, so words that may hold one stay as they are.
+        lower = pc.if_else(pc.match_substring(words, "<"), words, pc.ascii_lower(words)).dictionary_encode()
+        simple = pc.match_substring_regex(lower.dictionary, SIMPLE)
+        ids = np.empty(len(lower.dictionary), object)
+        for tokenizer, chosen in ((self.simple, simple), (self.full, pc.invert(simple))):
+            at = np.flatnonzero(chosen.to_numpy(zero_copy_only=False))
+            for place, found in zip(at, self._encode(tokenizer, lower.dictionary.filter(chosen))):
+                ids[place] = found
+        return ids[lower.indices.to_numpy()].tolist()
+
+    @staticmethod
+    def _encode(tokenizer, words: pa.Array) -> list[list[int]]:
+        return [x.ids for x in tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
+
+
 class BestFit:
     """Online best-fit packing into at most ``limit`` open sequences of one capacity."""
 
@@ -69,13 +113,10 @@ def tokenise(documents: DataFrame, tokenizer_file: str, key: str, text: str, cap
     docs = documents.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(definition)
+        encode = WordEncoder(definition)
         for block in blocks(batches, "text"):
             words = split_words(block.column("text"))
-            found = [x.ids for x in tokenizer.encode_batch_fast(words.vocabulary.to_pylist(), add_special_tokens=False)]
+            found = encode(words.vocabulary)
             sizes = np.fromiter(map(len, found), np.int64, len(found))
             flat = np.fromiter((x for ids in found for x in ids), np.uint32, int(sizes.sum()))
             before = np.concatenate([[0], np.cumsum(sizes[words.code])])[words.starts]
