@@ -17,15 +17,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from loyalflow import vocab
 from loyalflow.operators.events import EVENT_COLUMNS, campaign_weeks, event_kind, parse_events
-from loyalflow.streaming.sinks import batch_writer, read_changelog, read_latest_snapshot
+from loyalflow.streaming.sinks import batch_writer, read_changelog, read_latest_snapshot, write_batch
 from loyalflow.streaming.sources import read_event_stream, read_purchase_stream
 
 OFFER_EVENTS = ("offer received", "offer viewed", "offer completed")
@@ -47,14 +45,14 @@ def start_split_events(
     checkpoint_dir: str,
     available_now: bool = True,
     processing_time: str = "1 minute",
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep the four per-kind outputs (``kind=received`` and so on under ``out_dir``)
     current. The file sink commits each batch's files atomically through its metadata
     log, so readers never see a half-written batch."""
     raw = read_event_stream(spark, source_dir, max_files_per_trigger)
     typed = raw.where(F.col("event").isin(*vocab.EVENT_KINDS))
-    parsed = parse_events(typed.dropDuplicates(["event_id"])).select(*EVENT_COLUMNS)
+    parsed = parse_events(typed.dropDuplicates(["event_id"])).withColumn("kind", event_kind(F.col("event"))).select(*EVENT_COLUMNS)
     writer = _start(parsed, "append", checkpoint_dir, available_now, processing_time)
     return writer.format("parquet").partitionBy("kind").start(out_dir)
 
@@ -66,63 +64,6 @@ def read_split_events(spark: SparkSession, out_dir: str) -> DataFrame:
 # Journey upserts
 
 
-JOURNEY_UPDATE_SCHEMA = (
-    "event_id long, customer_id long, offer_id long, received_at timestamp_ntz, "
-    "was_viewed boolean, was_completed boolean"
-)
-PAIR_STATE_SCHEMA = "viewed boolean, completed boolean, receipt_ids array<long>, receipt_us array<long>"
-
-
-def _micros(ts) -> int | None:
-    if ts is None or pd.isna(ts):
-        return None
-    return int(pd.Timestamp(ts).value // 1000)
-
-
-def _pair_updates(key, batches, state):
-    """State per (customer, offer): the two flags and the receipts seen so far.
-
-    Emits every new receipt with the pair's current flags and, when a flag turns true,
-    every earlier receipt of the pair again; a receipt copy already seen is skipped. A
-    NULL offer_id never matches a view or completion.
-    """
-    customer_id, offer_id = (None if pd.isna(k) else int(k) for k in key)
-    if state.exists:
-        viewed, completed, ids, micros = state.get
-        ids, micros = list(ids), list(micros)
-    else:
-        viewed, completed, ids, micros = False, False, [], []
-    known = set(ids)
-    new_ids, new_micros = [], []
-    now_viewed, now_completed = viewed, completed
-    for pdf in batches:
-        if offer_id is not None:
-            now_viewed = now_viewed or bool((pdf["kind"] == "viewed").any())
-            now_completed = now_completed or bool((pdf["kind"] == "completed").any())
-        receipts = pdf[pdf["kind"] == "received"]
-        for event_id, ts in zip(receipts["event_id"], receipts["ts"]):
-            event_id = int(event_id)
-            if event_id not in known:
-                known.add(event_id)
-                new_ids.append(event_id)
-                new_micros.append(_micros(ts))
-    flags_changed = (now_viewed, now_completed) != (viewed, completed)
-    out_ids = ids + new_ids if flags_changed else new_ids
-    out_micros = micros + new_micros if flags_changed else new_micros
-    state.update((now_viewed, now_completed, ids + new_ids, micros + new_micros))
-    if out_ids:
-        yield pd.DataFrame(
-            {
-                "event_id": out_ids,
-                "customer_id": [customer_id] * len(out_ids),
-                "offer_id": [offer_id] * len(out_ids),
-                "received_at": pd.to_datetime(pd.Series(out_micros, dtype="float64"), unit="us"),
-                "was_viewed": [now_viewed] * len(out_ids),
-                "was_completed": [now_completed] * len(out_ids),
-            }
-        )
-
-
 def start_journey_upsert(
     spark: SparkSession,
     source_dir: str,
@@ -130,29 +71,41 @@ def start_journey_upsert(
     checkpoint_dir: str,
     available_now: bool = True,
     processing_time: str = "1 minute",
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Upsert journey rows keyed by receipt event_id as receipts, views and completions
-    arrive in any order; a view that arrives before its receipt still sets the flag.
+    """Keep receipts, and what became of their card and offer, as they arrive in any order.
 
-    Events are grouped by (customer, offer) into ``applyInPandasWithState``; each batch
-    writes the receipts it changed into a changelog, read back newest row per event_id.
-    A flag once true stays true.
+    Each batch appends its receipts once, and one row per card and offer that was viewed or
+    completed. Readers combine the two, so a view counts whether it comes before or after its
+    receipt, and a repeated event changes nothing. The stream needs no state.
     """
     raw = read_event_stream(spark, source_dir, max_files_per_trigger)
-    offer_events = parse_events(raw.where(F.col("event").isin(*OFFER_EVENTS))).select(
-        "event_id", "customer_id", "offer_id", "ts", "kind"
-    )
-    updates = offer_events.groupBy("customer_id", "offer_id").applyInPandasWithState(
-        _pair_updates, JOURNEY_UPDATE_SCHEMA, PAIR_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
-    writer = _start(updates, "update", checkpoint_dir, available_now, processing_time)
-    return writer.foreachBatch(batch_writer(out_dir)).start()
+    offer_events = parse_events(raw.where(F.col("event").isin(*OFFER_EVENTS)))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        receipts = batch.where(F.col("event") == "offer received")
+        write_batch(receipts.select("event_id", "customer_id", "offer_id", F.col("ts").alias("received_at")), f"{out_dir}/receipts", batch_id)
+        outcomes = batch.where((F.col("event") != "offer received") & F.col("offer_id").isNotNull())
+        write_batch(_outcomes(outcomes, F.col("event") == "offer viewed", F.col("event") == "offer completed"), f"{out_dir}/outcomes", batch_id)
+
+    return _start(offer_events, "append", checkpoint_dir, available_now, processing_time).foreachBatch(write).start()
+
+
+def _outcomes(rows: DataFrame, viewed: Column, completed: Column) -> DataFrame:
+    return rows.groupBy("customer_id", "offer_id").agg(F.bool_or(viewed).alias("was_viewed"), F.bool_or(completed).alias("was_completed"))
 
 
 def read_journey_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_changelog(spark, out_dir, ["event_id"]).select(
-        "event_id", "customer_id", "offer_id", "received_at", "was_viewed", "was_completed"
+    """One row per receipt; its flags are true once its card and offer had such an event."""
+    receipts = spark.read.parquet(f"{out_dir}/receipts").drop("batch_id").distinct()
+    outcomes = _outcomes(spark.read.parquet(f"{out_dir}/outcomes"), F.col("was_viewed"), F.col("was_completed"))
+    return receipts.join(outcomes, ["customer_id", "offer_id"], "left").select(
+        "event_id",
+        "customer_id",
+        "offer_id",
+        "received_at",
+        F.coalesce("was_viewed", F.lit(False)).alias("was_viewed"),
+        F.coalesce("was_completed", F.lit(False)).alias("was_completed"),
     )
 
 
@@ -167,7 +120,7 @@ def start_weekly_revenue(
     origin: str | dt.date = "2025-03-03",
     available_now: bool = True,
     processing_time: str = "1 minute",
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Revenue and transaction count per campaign week, late events in their own week.
 
@@ -204,7 +157,7 @@ def start_funnel(
     checkpoint_dir: str,
     available_now: bool = True,
     processing_time: str = "1 minute",
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """The four stage counts (distinct event_ids per kind); a stage with no events is 0."""
     raw = read_event_stream(spark, source_dir, max_files_per_trigger)
@@ -243,7 +196,7 @@ def start_spend_upsert(
     checkpoint_dir: str,
     available_now: bool = True,
     processing_time: str = "1 minute",
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Merge arriving purchase batches into per-card totals without recomputing history.
 
@@ -264,7 +217,7 @@ def start_spend_upsert(
         )
 
     writer = _start(totals, "update", checkpoint_dir, available_now, processing_time)
-    return writer.foreachBatch(batch_writer(out_dir, shape)).start()
+    return writer.foreachBatch(batch_writer(out_dir, shape, ["customer_id"])).start()
 
 
 def read_spend_table(spark: SparkSession, out_dir: str) -> DataFrame:

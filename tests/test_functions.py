@@ -17,6 +17,27 @@ from loyalflow.functions.quantiles import approx_quantiles, exact_quantiles, exa
 from loyalflow.functions.rates import round_exact_half_even, round_scaled_half_even
 
 
+@pytest.mark.parametrize(
+    ("value", "want"),
+    [
+        # Made-up payloads: complete ones with values of other types, then broken ones.
+        ("{'offer_id': 12, 'reward': 5.0}", (12, None, None, False)),
+        ("{'amount': 5.0,}", (None, 5.0, None, False)),
+        ("{'amount': 5, 'tags': ('a','b')}", (None, 5.0, None, False)),
+        ("{'amount': -1.5e1, 'more': {'x': [1, (), {}], \"it's\": None}}", (None, -15.0, None, False)),
+        ("{'note': 'a } b { c, \\'d', 'reward': 3}", (None, None, 3, False)),
+        ("{'amount': 5.0} junk}", (None, None, None, True)),
+        ("{'amount': 5.0} {'x': 1}", (None, None, None, True)),
+        ("{'amount': }", (None, None, None, True)),
+        ("[1]", (None, None, None, True)),
+        (None, (None, None, None, True)),
+    ],
+)
+def test_payload_shape_decides(spark, value, want):
+    row = spark.createDataFrame([(value,)], "value string").select(parse_payload(F.col("value")).alias("p")).select("p.*").first()
+    assert (row["offer_id"], row["amount"], row["reward"], row["is_malformed"]) == want
+
+
 def test_payloads(spark):
     # Made-up payloads, including a cut-off one and a long note with commas.
     values = [

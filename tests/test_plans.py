@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from loyalflow.plans import jobs
 
@@ -32,6 +33,19 @@ def test_cohort_filter_reaches_the_offer_scan(spark, sf001):
     assert "EqualTo(offer_type,bogo)" in plan
 
 
+def test_event_filter_reaches_the_scan_and_payloads_stay_out_of_the_shuffle(spark, sf001):
+    plan = jobs.weekly_revenue_from_events(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(event,transaction)" in plan
+    assert "SortAggregate" not in plan
+    # Above the scan's own projection no operator carries the payload text.
+    assert not any("value#" in line for line in plan.splitlines() if "HashAggregate" in line or "Exchange" in line)
+
+
+def test_reports_without_income_skip_its_median(spark, sf001):
+    assert "percentile_approx" not in jobs.cohort_kpis(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "percentile_approx" in jobs.filter_cohort(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_scans_read_only_needed_columns(spark, sf001):
     df = jobs.weekly_revenue(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
@@ -52,3 +66,25 @@ def test_propensity_scores_every_pair_once(spark, sf001):
     rows = scores.collect()
     assert len(rows) == pairs
     assert all(0.0 <= r["score"] <= 1.0 for r in rows)
+
+
+def test_recommendations_name_the_figures_behind_them(spark, sf001):
+    rows = {r["action"]: (r["priority"], r["subject"], r["value"]) for r in jobs.recommendations(spark, sf001).collect()}
+    best, channel = jobs.best_offer_type(spark, sf001).first(), jobs.best_channel(spark, sf001).first()
+    top, ages = jobs.top_segment(spark, sf001).first(), jobs.largest_age_cohort(spark, sf001).first()
+    low = next(r for r in jobs.low_income_completion(spark, sf001).collect() if r["side"] == "below")
+    assert rows == {
+        "scale_best_offer_type": (1, best["offer_type"], best["completion_rate"]),
+        "reengage_dormant": (2, None, jobs.dormant_count(spark, sf001).first()["dormant"]),
+        "invest_best_channel": (3, channel["channel"], channel["completion_rate"]),
+        "ease_low_income_offers": (4, "below", low["completion_rate"]),
+        "reward_top_segment": (5, top["segment"], float(top["total_spend"])),
+        "target_largest_age_cohort": (6, f"{ages['first_band']}-{ages['last_band']}", ages["customers"]),
+    }
+
+
+def test_approximate_reach_is_close_to_the_exact_count(spark, sf01):
+    journey = jobs.build_journey(spark, sf01)
+    exact = {r["offer_type"]: r["count(DISTINCT customer_id)"] for r in journey.groupBy("offer_type").agg(F.count_distinct("customer_id")).collect()}
+    for row in jobs.approx_reach_by_offer_type(spark, sf01).collect():
+        assert abs(row["approx_customers"] - exact[row["offer_type"]]) <= 0.05 * exact[row["offer_type"]]

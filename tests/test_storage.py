@@ -27,6 +27,16 @@ def test_wrong_type_or_missing_column_fails(spark, tmp_path):
         read_table(spark, str(tmp_path), "members")
 
 
+def test_one_unlike_file_fails(spark, sf001, tmp_path):
+    folder = str(tmp_path / "members.parquet")
+    members = read_table(spark, sf001, "members")
+    members.repartition(2).write.parquet(folder)
+    assert read_table(spark, str(tmp_path), "members").count() == members.count()
+    members.drop("income").write.mode("append").parquet(folder)
+    with pytest.raises(SchemaMismatch, match="missing column income"):
+        read_table(spark, str(tmp_path), "members")
+
+
 def test_csv_round_trip_keeps_every_value(spark, tmp_path):
     # Made-up rows: a payload with commas and quotes, an empty string, NULLs,
     # microseconds and an exact repeated row.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from loyalflow.operators import events as event_ops
 from loyalflow.operators import funnel, journey, revenue, spend
 from loyalflow.schemas import ACTIVITY, PURCHASES
-from loyalflow.streaming import jobs
+from loyalflow.streaming import jobs, sinks
 
 T0 = dt.datetime(2025, 3, 10, 9, 0)
 
@@ -117,3 +117,14 @@ def test_spend_upsert(spark, tmp_path):
     assert got == {100: (Decimal("7.50"), 3), 101: (Decimal("0.00"), 0), 102: (Decimal("7.25"), 1)}
     batch = spend.spend_totals(spark.createDataFrame(PURCHASES_ONE + PURCHASES_TWO, PURCHASES))
     assert {r["customer_id"]: r["num_transactions"] for r in batch.collect()} == {k: v[1] for k, v in got.items()}
+
+
+def test_compacted_changelog_reads_the_same(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "COMPACT_EVERY", 2)
+    root = str(tmp_path / "totals")
+    write = sinks.batch_writer(root, keys=["card"])
+    for batch, rows in enumerate([[(1, 5), (2, 5)], [(1, 6)], [(3, 1), (2, 7)]]):
+        for _ in range(2):  # a batch that is replayed after a failure
+            write(spark.createDataFrame(rows, "card long, total long"), batch)
+    assert (tmp_path / "totals" / sinks.COMPACTED / "upto=1").is_dir()
+    assert sorted(map(tuple, sinks.read_changelog(spark, root, ["card"]).collect())) == [(1, 6), (2, 7), (3, 1)]
