@@ -190,3 +190,18 @@ def transaction_conversion(customers: DataFrame, deliveries: DataFrame, purchase
         (F.col("label") > 0).alias("transacted"),
         "is_holdout",
     )
+
+
+def transaction_model_quality(customers: DataFrame, deliveries: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Held-out quality of the transaction model: AUC (0.5 is chance) and mean score against
+    the fraction that bought."""
+    rows = transaction_training_rows(customers, deliveries, purchases)
+    _, scored = _fit_and_score(rows, ("gender",), TRANSACTION_NUMBERS, "label")
+    held = scored.where(F.col("is_holdout"))
+    auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", metricName="areaUnderROC").evaluate(held)
+    return held.agg(
+        F.lit(auc).alias("model_auc"),
+        F.count(F.lit(1)).alias("held_out_rows"),
+        F.avg("score").alias("mean_score"),
+        F.avg("label").alias("bought_fraction"),
+    )

@@ -387,6 +387,11 @@ def transaction_conversion_model(spark: SparkSession, path: str) -> DataFrame:
     return models.transaction_conversion(c.customers, c.tables.deliveries, c.tables.purchases)
 
 
+def transaction_model_quality(spark: SparkSession, path: str) -> DataFrame:
+    c = _catalog(spark, path)
+    return models.transaction_model_quality(c.customers, c.tables.deliveries, c.tables.purchases)
+
+
 # Targeting reports
 
 

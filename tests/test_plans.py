@@ -8,6 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from loyalflow.operators import models
 from loyalflow.plans import jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -88,3 +89,20 @@ def test_approximate_reach_is_close_to_the_exact_count(spark, sf01):
     exact = {r["offer_type"]: r["count(DISTINCT customer_id)"] for r in journey.groupBy("offer_type").agg(F.count_distinct("customer_id")).collect()}
     for row in jobs.approx_reach_by_offer_type(spark, sf01).collect():
         assert abs(row["approx_customers"] - exact[row["offer_type"]]) <= 0.05 * exact[row["offer_type"]]
+
+
+def test_transaction_model_finds_a_planted_pattern(spark):
+    # Made-up customers: those under 40 buy, the others mostly don't.
+    customers = spark.range(2000).select(
+        F.col("id").alias("customer_id"),
+        F.lit("F").alias("gender"),
+        (18 + F.col("id") * 7 % 60).cast("int").alias("age"),
+        F.lit(50_000.0).alias("income"),
+        F.lit(100).alias("tenure_days"),
+    )
+    buyers = customers.where((F.col("age") < 40) | (F.col("customer_id") % 10 == 0))
+    purchases = buyers.select("customer_id", F.lit(5).cast("decimal(12,2)").alias("amount"), F.lit(1).alias("week"))
+    deliveries = customers.select("customer_id", F.lit(1).alias("offer_id"), F.lit(True).alias("was_viewed"), F.lit(False).alias("was_completed"))
+    quality = models.transaction_model_quality(customers, deliveries, purchases).first()
+    assert quality["model_auc"] > 0.85
+    assert abs(quality["mean_score"] - quality["bought_fraction"]) < 0.05
