@@ -22,11 +22,6 @@ def parse_yyyymmdd(value: Column) -> Column:
     return F.when(eight_digits, F.try_to_date(value.cast("string"), "yyyyMMdd"))
 
 
-def days_between(start: Column, end: Column) -> Column:
-    """Whole calendar days from ``start`` to ``end`` (dates or timestamps)."""
-    return F.datediff(F.to_date(end), F.to_date(start)).cast("int")
-
-
 def campaign_week(ts: Column, origin: str | dt.date) -> Column:
     """``floor(d / 7) + 1`` where d is the calendar days from ``origin`` to the date of ``ts``.
 

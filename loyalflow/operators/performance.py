@@ -185,9 +185,6 @@ COHORT_OFFER_MIX_SQL = JOURNEY_PREFIX_SQL + f", {DEFAULT_COHORT_CTE}" + """
     SELECT offer_type, count(*) AS received,
            CAST(count(*) AS DOUBLE) / sum(count(*)) OVER () * 100 AS share_pct
     FROM cohort WHERE offer_type IS NOT NULL GROUP BY offer_type"""
-APPROX_REACH_EXACT_SQL = JOURNEY_PREFIX_SQL + """
-    SELECT offer_type, count(*) AS received, count(DISTINCT customer_id) AS approx_customers
-    FROM journey WHERE offer_type IS NOT NULL GROUP BY offer_type"""
 OFFER_TYPE_PERFORMANCE_FROM_EVENTS_SQL = EVENT_JOURNEY_PREFIX_SQL + outcome_sql(
     "event_journey", "offer_type", "offer_type IS NOT NULL"
 )

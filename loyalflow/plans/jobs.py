@@ -1,5 +1,8 @@
 """Runnable reports: each function reads the stored base tables under ``path`` and returns
-the report as a lazy DataFrame. Parameters default to the campaign's values.
+the report as a DataFrame. Parameters default to the campaign's values.
+
+Reports are lazy, except that spend segments and RFM measures are computed first where a
+report needs them, and that table-producing jobs write their table.
 
 Every job takes ``(spark, path)`` first, so a scheduler can call any of them the same way;
 cohort reports take a ``Cohort`` selection as well.
