@@ -35,7 +35,10 @@ class Words:
 
 
 def blocks(batches: Iterable[pa.RecordBatch], column: str, limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the texts of a piece total at most ``limit`` bytes (or are one text)."""
+    """Cut batches so that the texts of a piece total at most ``limit`` bytes (or are one text).
+
+    At the end Arrow gives back the memory it freed, since idle Python workers would keep it.
+    """
     for batch in batches:
         size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
         begin, before = 0, 0
@@ -43,6 +46,7 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str, limit: int = BLOCK_BY
             end = max(begin + 1, int(np.searchsorted(size, before + limit, side="right")))
             yield batch.slice(begin, end - begin)
             begin, before = end, int(size[end - 1])
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:
