@@ -15,7 +15,7 @@ similarity), hence many pivots.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, count
 
 import numpy as np
 import pyarrow as pa
@@ -140,8 +140,8 @@ def _sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     return sets.join(wanted.select("class"), "class", "left_semi").groupBy("class").agg(F.first("shingles").alias("shingles"))
 
 
-def _candidates(buckets: DataFrame, components: DataFrame | None) -> DataFrame:
-    """Pairs of each bucket's pivot with its members in other components."""
+def _candidates(buckets: DataFrame, components: DataFrame | None, turn: int) -> DataFrame:
+    """Pairs of each bucket's pivot, another one every turn, with its members in other components."""
     if components is None:
         members = buckets.withColumn("component", F.col("class"))
         order = F.col("class")
@@ -149,7 +149,7 @@ def _candidates(buckets: DataFrame, components: DataFrame | None) -> DataFrame:
         sizes = components.groupBy("component").count()
         found = components.join(sizes, "component").withColumnRenamed("node", "class")
         members = buckets.join(found, "class", "left").withColumn("component", F.coalesce("component", "class"))
-        order = F.struct(-F.coalesce("count", F.lit(1)), F.xxhash64("bucket", "class"))
+        order = F.struct(-F.coalesce("count", F.lit(1)), F.xxhash64("bucket", "class", F.lit(turn)))
     members = stored(members, "members")
     pivots = members.groupBy("bucket").agg(F.min(F.struct(order.alias("o"), F.col("class").alias("class"), F.col("component").alias("component"))).alias("p"))
     return (
@@ -194,8 +194,8 @@ def group_near_duplicates(
     sets = stored(_sets(docs, wanted, shingle), "shingle_sets")
 
     links, components = None, None
-    while True:
-        found = stored(_confirmed(_candidates(buckets, components), sets, percent), "confirmed")
+    for turn in count():
+        found = stored(_confirmed(_candidates(buckets, components, turn), sets, percent), "confirmed")
         if found.isEmpty():
             break
         links = found if links is None else links.union(found)
