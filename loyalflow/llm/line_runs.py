@@ -32,7 +32,7 @@ def _lines(documents: DataFrame) -> DataFrame:
     """The lines that hold a word: number among them, place in the text, id and words."""
     numbered = F.transform(F.split("text", "\n"), lambda line, place: F.struct(place.alias("place"), F.trim(line, F.lit(SPACE)).alias("line")))
     full = F.filter(numbered, lambda x: x["line"] != "")
-    words = F.length("line") - F.length(F.translate("line", " \t", "")) + 1
+    words = F.regexp_count("line", F.lit(r"[^ \t]+"))
     return documents.select(*DOCUMENT, F.posexplode(full).alias("at", "x")).select(
         *DOCUMENT, "at", F.col("x.place").alias("place"), F.col("x.line").alias("line")
     ).select(*DOCUMENT, "at", "place", _digest(F.col("line")).alias("rank0"), words.cast("long").alias("words"))
@@ -115,7 +115,7 @@ def delete_repeated_runs(documents: DataFrame, key: str = "doc_id", text: str =
     """``documents`` without later copies of line runs of at least ``min_words`` words.
 
     A line is compared without the white space around it, and lines without a word are passed
-    over (they go if the lines on both sides do). Words are counted by spaces and tabs. The
+    over (they go if the lines on both sides do). Words stand between spaces and tabs. The
     first copy is that of the least key. Rows that are equal in key and text count as one
     document and keep equal texts. Every row and column stays; a text may become empty, and a
     null text stays null.

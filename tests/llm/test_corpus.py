@@ -49,6 +49,13 @@ def test_later_copies_of_line_runs_go(spark):
     assert [row["text"] for row in rows] == [texts[0], f"{short}\n\n{sentence(92, 9)}", texts[2]]
 
 
+def test_padding_between_words_is_no_word(spark):
+    header = (" " * 50).join(["item", "price", "stock"])
+    texts = [f"{sentence(k, 9)}\n{header}\n{sentence(k + 10, 9)}" for k in range(3)]
+    rows = line_runs.delete_repeated_runs(frame(spark, texts)).orderBy("doc_id").collect()
+    assert [row["text"] for row in rows] == texts
+
+
 def test_near_duplicates_equal_exact_links(spark):
     chosen, texts = random.Random(0), []
     for k in range(12):
