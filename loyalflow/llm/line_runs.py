@@ -122,7 +122,7 @@ def delete_repeated_runs(documents: DataFrame, key: str = "doc_id", text: str =
     """
     digest = _digest(F.col(text))
     source = documents.select(F.col(key).alias("key"), digest.alias("digest"), F.col(text).alias("text")).where("text is not null")
-    stretches = repeated_lines(source.select(*DOCUMENT, "text"), min_words)
+    stretches = repeated_lines(source.dropDuplicates(DOCUMENT), min_words)
     gone = stored(stretches.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("first", "last")).alias("gone")), "deleted_lines")
     columns = [F.col(f"d.`{name}`") for name in documents.columns]
     rest = F.array_join(

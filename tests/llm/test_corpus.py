@@ -56,6 +56,13 @@ def test_padding_between_words_is_no_word(spark):
     assert [row["text"] for row in rows] == texts
 
 
+def test_line_runs_of_a_repeated_row_go(spark):
+    passage = "\n".join(sentence(k, 20) for k in range(5))
+    docs = frame(spark, [f"{sentence(91, 9)}\n{passage}", f"{passage}\n{sentence(92, 9)}"])
+    rows = line_runs.delete_repeated_runs(docs.union(docs.where("doc_id = 1"))).orderBy("doc_id").collect()
+    assert [row["text"] for row in rows] == [f"{sentence(91, 9)}\n{passage}", sentence(92, 9), sentence(92, 9)]
+
+
 def test_near_duplicates_equal_exact_links(spark):
     chosen, texts = random.Random(0), []
     for k in range(12):
