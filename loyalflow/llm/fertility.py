@@ -5,7 +5,9 @@ foreign text needs more tokens per character and falls back to single bytes; rep
 uses few distinct tokens. Each measure has an accepted band per script.
 
 A script's bands are wide on purpose: they are meant to reject text that no reader would
-call prose. Short texts are judged by the plain counts alone, because their measures vary.
+call prose. Latin prose has 1.5 characters a token or more (1.27 in short texts full of numbers),
+encoded bytes 1.2 or less. Languages with many accents, such as Vietnamese, have as few, but in
+short words. Encoded prose has up to 1.3, but dozens of tokens a word. Short texts are judged by the plain counts alone, because their measures vary.
 The plain counts reject texts of few words, of repeated passages and of mark-up symbols.
 """
 
@@ -36,6 +38,8 @@ class Band:
     max_chars_per_token: float
     max_byte_share: float
     min_entropy: float  # bits per token
+    short_words: float = 0.0  # tokens per word up to which min_chars_per_token doesn't count
+    max_tokens_per_word: float = float("inf")
     min_tokens: int = 50
 
 
@@ -47,7 +51,7 @@ SCRIPTS = {
     "cjk": ((0x3040, 0x30FF), (0x3400, 0x9FFF), (0xAC00, 0xD7AF)),
 }
 BANDS = {
-    "latin": Band(1.1, 12.0, 0.25, 4.0),
+    "latin": Band(1.25, 12.0, 0.25, 4.0, short_words=3.5, max_tokens_per_word=12.0),
     "greek": Band(0.5, 12.0, 0.5, 3.5),
     "cyrillic": Band(0.8, 12.0, 0.4, 3.8),
     "cjk": Band(0.25, 4.0, 0.95, 3.5),
@@ -142,7 +146,8 @@ def _measure(texts: pa.Array, vocabulary, is_byte: np.ndarray, bands: dict[str,
     scripts = _scripts(words)
     limit = {name: np.array([getattr(bands[s], name) for s in scripts]) for name in Band.__dataclass_fields__}
     fits = (
-        (chars_per_token >= limit["min_chars_per_token"])
+        ((chars_per_token >= limit["min_chars_per_token"]) | (n_tokens <= limit["short_words"] * n_words))
+        & (n_tokens <= limit["max_tokens_per_word"] * np.maximum(n_words, 1))
         & (chars_per_token <= limit["max_chars_per_token"])
         & (byte_share <= limit["max_byte_share"])
         & (entropy >= limit["min_entropy"])

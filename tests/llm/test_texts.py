@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import re
 import zlib
 
@@ -25,6 +26,30 @@ def test_quality_counts_and_verdict(spark, tokenizers):
     assert [row["kept"] for row in rows] == [True, False, False, False]
 
 
+PROSE = {
+    "english": "The committee met on Tuesday to discuss the new bridge across the river, which has been delayed twice because of floods. "
+    "Residents said that they had waited long enough, and asked the mayor to publish the full report before the summer. The engineers expect that work can begin again in autumn.",
+    "vietnamese": "Ủy ban đã họp vào thứ Ba để thảo luận về cây cầu mới bắc qua sông, vốn đã bị trì hoãn hai lần vì lũ lụt. "
+    "Người dân nói rằng họ đã chờ đợi đủ lâu và yêu cầu thị trưởng công bố toàn bộ báo cáo trước mùa hè.",
+    "greek": "Η επιτροπή συνεδρίασε την Τρίτη για να συζητήσει τη νέα γέφυρα πάνω από το ποτάμι, που έχει καθυστερήσει δύο φορές.",
+    "cyrillic": "Комиссия собралась во вторник, чтобы обсудить новый мост через реку, строительство которого уже дважды откладывали "
+    "из-за наводнений. Жители сказали, что ждали достаточно долго, и попросили мэра опубликовать полный отчёт до лета.",
+    "korean": "위원회는 화요일에 모여 강을 가로지르는 새 다리에 대해 논의했다. 이 다리는 홍수 때문에 두 번이나 늦어졌다. 주민들은 충분히 오래 기다렸다고 말했다.",
+    "arabic": "اجتمعت اللجنة يوم الثلاثاء لمناقشة الجسر الجديد فوق النهر الذي تأخر مرتين بسبب الفيضانات. وقال السكان إنهم انتظروا بما يكفي.",
+}
+
+
+def test_bands_reject_encoded_text_and_keep_prose(spark, tokenizers):
+    # The encoded and wrongly decoded texts are made up for this test.
+    data = np.random.default_rng(0)
+    encoded = [" ".join(base64.b64encode(data.bytes(size)).decode() for _ in range(40)) for size in (9, 57)]
+    encoded.append(" ".join(base64.b64encode(sentence(k, 9).encode()).decode() for k in range(20)))
+    garbled = [PROSE[name].encode().decode("latin-1") for name in ("vietnamese", "cyrillic", "korean")]
+    rows = fertility.measure_fertility(frame(spark, [*PROSE.values(), *encoded, *garbled]), f"{tokenizers}/piece_bpe_32k.model").orderBy("doc_id").collect()
+    assert min(row["n_tokens"] for row in rows) >= 50 and not any(row["base_failed"] for row in rows)
+    assert [row["kept"] for row in rows] == [True] * len(PROSE) + [False] * 6
+
+
 def test_kept_rows_are_those_with_the_verdict(odd_documents, tokenizers):
     file = f"{tokenizers}/piece_bpe_32k.model"
     kept = fertility.keep_fluent(odd_documents, file)
