@@ -122,3 +122,13 @@ def test_model_beats_word_frequencies_on_new_texts(spark):
         want = sum(math.log10((seen[word] + 0.1) / (total + 0.1 * (len(seen) + 1))) for word in words)
         assert row["base_score"] == pytest.approx(want)
         assert (row["n_tokens"], row["n_known"]) == (201, sum(seen[word] > 0 for word in words))
+
+
+def test_model_knows_the_order_of_words(spark):
+    texts = [sentence(k % 20, 200) for k in range(100)]
+    known = sentence(3, 200).split()
+    shuffled = random.Random(0).sample(known, len(known))
+    docs = frame(spark, [*texts, " ".join(known), " ".join(shuffled)]).withColumn("learn", F.col("doc_id") < 100)
+    rows = {row["doc_id"]: row for row in language_model.score_texts(docs, "learn").collect()}
+    assert rows[100]["base_score"] == pytest.approx(rows[101]["base_score"])
+    assert rows[100]["score"] > 0.5 * rows[101]["score"]
