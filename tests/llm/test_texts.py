@@ -7,11 +7,13 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from made_up import frame, sentence
 
 from loyalflow.llm import credentials, fertility, license_scan, packing, url_rules
 from loyalflow.llm.automata import Automaton
+from loyalflow.llm.mixing import Letters
 
 
 def test_quality_counts_and_verdict(spark, tokenizers):
@@ -133,3 +135,8 @@ def test_longest_rule_decides(spark, url, rule, verdict):
     )
     row = url_rules.judge_urls(spark.createDataFrame([(1, url)], "page_id long, url string"), rules).first()
     assert (row["rule"], row["verdict"]) == (rule, verdict)
+
+
+def test_spelling_tables_hold_no_whole_words():
+    letters = Letters.of(pa.array(["abcdefg", "xyzdefg"]), np.zeros(2, np.int64))
+    assert (letters.contexts[:, 7] == letters.contexts[:, 15]).all()
