@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loyalflow.llm import (
+    clustering,
     credentials,
     decontaminate,
     fertility,
@@ -19,6 +20,7 @@ from loyalflow.llm import (
     line_runs,
     near_duplicates,
     packing,
+    permutation_index,
     url_rules,
 )
 
@@ -117,3 +119,28 @@ def text_likelihood(spark: SparkSession, path: str) -> DataFrame:
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10
     scored = language_model.score_texts(_read(spark, path, "documents").withColumn("learn", fold != 0), "learn")
     return scored.select("doc_id", (~F.col("learn")).alias("held_out"), *scored.columns[2:])
+
+
+def centroid_clusters(spark: SparkSession, path: str) -> DataFrame:
+    """Cluster of every complete embedding after three rounds from sixteen of them."""
+    table = _read(spark, path, "embeddings")
+    kept = table.where(clustering.is_complete(F.col("embedding"), 64)).select("vec_id", clustering.grid_vector(F.col("embedding"), 64).alias("grid"))
+    first = clustering.first_centroids(kept, "vec_id", "grid", clusters=16, seed=1)
+    found, centroids = clustering.cluster_vectors(kept, "vec_id", "grid", first, rounds=3)
+    sums = {row[0]: row[1] for row in found.groupBy("cluster").agg(F.sum("distance")).collect()}
+    of_cluster = lambda values, kind: F.array(*map(F.lit, values)).cast(f"array<{kind}>")[F.col("cluster")]
+    return found.select(
+        "vec_id",
+        "cluster",
+        "distance",
+        of_cluster([sums.get(k, 0) for k in range(len(centroids))], "long").alias("cluster_inertia"),
+        F.lit(sum(sums.values())).cast("long").alias("inertia"),
+        F.sha2(of_cluster([",".join(map(str, centroid)) for centroid in centroids], "string"), 256).alias("centroid_sha256"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, path: str) -> DataFrame:
+    """The ten nearest embeddings to every hundredth one."""
+    table = _read(spark, path, "embeddings")
+    found = permutation_index.nearest_neighbours(table, table.where("vec_id % 100 = 0"), "vec_id", "embedding", dimensions=64)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("key").alias("vec_id"), F.col("distance").alias("score"))
