@@ -54,6 +54,11 @@ class Catalog:
     def customers(self) -> DataFrame:
         return cleaning.clean_customers(self.tables.members, self.as_of)
 
+    @cached_property
+    def stored_customers(self) -> DataFrame:
+        """The clean customers computed once, for jobs that go over them many times."""
+        return self._keep(self.customers)
+
     @cached_property
     def offers(self) -> DataFrame:
         return cleaning.clean_offers(self.tables.promotions)

@@ -29,6 +29,7 @@ from loyalflow.operators import (
     rfm,
     sketches,
     spend,
+    targeting,
 )
 from loyalflow.operators.cohort import DEFAULT_COHORT, Cohort
 from loyalflow.plans.catalog import Catalog
@@ -398,6 +399,12 @@ def transaction_model_quality(spark: SparkSession, path: str) -> DataFrame:
 # Targeting reports
 
 
+def next_best_offer(spark: SparkSession, path: str) -> DataFrame:
+    """For every clean customer the offer they are most likely to complete."""
+    c = _catalog(spark, path)
+    return targeting.next_best_offer(c.stored_customers, c.offers, c.tables.deliveries)
+
+
 def segment_offer_response(spark: SparkSession, path: str) -> DataFrame:
     c = _catalog(spark, path)
     return profiles.segment_offer_response(c.journey, c.summary)
