@@ -6,10 +6,11 @@ before it. A transaction is credited to the latest offer that was open when the
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loyalflow.functions.quantiles import exact_quantiles_by
+from loyalflow.functions.timeline import carry_forward
 from loyalflow.operators.events import PARSED_EVENTS_CTE, events_of_kind
 
 JOURNEY_COLUMNS = (
@@ -35,9 +36,10 @@ def ordered_offer_journey(events: DataFrame, promotions: DataFrame) -> DataFrame
     offer_events = events.where(F.col("event").isin("offer received", "offer viewed", "offer completed"))
     received = F.col("event") == "offer received"
     timed = offer_events.where(received | (F.col("ts").isNotNull() & F.col("offer_id").isNotNull()))
-    so_far = Window.partitionBy("customer_id", "offer_id").orderBy("ts", ~received, "event_id").rowsBetween(Window.unboundedPreceding, 0)
-    latest = F.last(F.when(received & F.col("ts").isNotNull(), F.col("event_id")), ignorenulls=True).over(so_far)
-    answered = timed.withColumn("receipt", F.when(received, F.col("event_id")).otherwise(latest))
+    latest = {"latest": F.when(received & F.col("ts").isNotNull(), F.col("event_id"))}
+    answered = carry_forward(timed, ["customer_id", "offer_id"], "ts", [~received, F.col("event_id")], latest).withColumn(
+        "receipt", F.when(received, F.col("event_id")).otherwise(F.col("latest"))
+    )
 
     def first(event: str) -> Column:
         return F.min(F.when(F.col("event") == event, F.col("ts")))
@@ -81,35 +83,30 @@ def offer_response_time(journeys: DataFrame) -> DataFrame:
 def revenue_attribution(events: DataFrame, journeys: DataFrame) -> DataFrame:
     """Every transaction with the receipt it is credited to, if an offer was open.
 
-    Receipts are listed under each day they are open, so transactions meet only the offers of
-    their card and day. A card with many transactions is spread over the days of the campaign.
+    Of receipts that stay open equally long, only the latest can be open when an earlier one is.
+    Each card therefore carries one receipt per length forward in time, and a transaction takes
+    the latest of those still open. No transaction meets all receipts of its card.
     """
-    sales = events_of_kind(events, "transaction").select("event_id", "customer_id", "ts", "amount", F.to_date("ts").alias("day"))
-    open_days = F.sequence(F.to_date("received_at"), F.to_date("expires_at"))
-    receipts = journeys.where(F.col("received_at") < F.col("expires_at")).select(
-        "customer_id",
-        F.explode(open_days).alias("day"),
-        "received_at",
-        "expires_at",
-        F.col("event_id").alias("receipt_id"),
-        "offer_id",
-        "first_viewed_at",
-    )
-    is_open = (F.col("received_at") <= F.col("ts")) & (F.col("ts") < F.col("expires_at"))
-    credited = (
-        sales.join(receipts, ["customer_id", "day"])
-        .where(is_open)
-        .groupBy("event_id")
-        .agg(F.max(F.struct("received_at", "receipt_id", "offer_id", F.coalesce(F.col("first_viewed_at") <= F.col("ts"), F.lit(False)).alias("seen"))).alias("by"))
-    )
-    return sales.join(credited, "event_id", "left").select(
+    sales = events_of_kind(events, "transaction").select("event_id", "customer_id", "ts", "amount", F.lit(True).alias("is_sale"))
+    length = F.col("expires_at") - F.col("received_at")
+    receipts = journeys.where(F.col("received_at") < F.col("expires_at")).withColumn("length", length)
+    # As many as the catalogue has different durations.
+    lengths = [row["length"] for row in receipts.select("length").distinct().orderBy("length").collect()]
+    receipt = F.struct("received_at", F.col("event_id").alias("receipt_id"), "offer_id", "expires_at", "first_viewed_at")
+    sent = receipts.select("event_id", "customer_id", F.col("received_at").alias("ts"), F.lit(False).alias("is_sale"), "length", receipt.alias("receipt"))
+    both = sales.unionByName(sent, allowMissingColumns=True)
+    values = {f"latest_{k}": F.when(F.col("length") == F.lit(value), F.col("receipt")) for k, value in enumerate(lengths)}
+    carried = carry_forward(both, ["customer_id"], "ts", [F.col("is_sale"), F.col("event_id")], values) if lengths else both
+    known = F.array(*values) if values else F.array(F.lit(None).cast(sent.schema["receipt"].dataType))
+    by = F.array_max(F.filter(known, lambda x: x["expires_at"] > F.col("ts")))
+    return carried.where("is_sale").withColumn("by", by).select(
         "event_id",
         "customer_id",
         "ts",
         "amount",
         F.col("by.receipt_id").alias("receipt_id"),
         F.col("by.offer_id").alias("offer_id"),
-        F.col("by.seen").alias("viewed_before"),
+        F.when(F.col("by").isNotNull(), F.coalesce(F.col("by.first_viewed_at") <= F.col("ts"), F.lit(False))).alias("viewed_before"),
     )
 
 
