@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,21 +32,22 @@ def _hook(edges: DataFrame, larger: bool) -> DataFrame:
     )
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, keep: Callable[[DataFrame, str], DataFrame] = stored) -> DataFrame:
     """The least node that each linked node can reach, as (node, component).
 
     ``links`` has two columns of one comparable type, a link per row, in any direction and
     repeated at will. Large-star and small-star steps alternate until nothing changes; every
     step aggregates before it shuffles, so a node may have any number of links. A node without
-    a link to another is not returned.
+    a link to another is not returned, nor is the least node of a component. ``keep`` stores
+    intermediate tables.
     """
     a, b = links.columns
-    edges = stored(
+    edges = keep(
         links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where(F.col("a") != F.col("b")).distinct(), "links"
     )
     state = None
     while True:
-        edges = stored(_hook(_hook(edges, larger=True), larger=False), "links")
+        edges = keep(_hook(_hook(edges, larger=True), larger=False), "links")
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -6,10 +6,10 @@ forms the key of one table. Documents of equal sets form a class first. A half k
 one class has can't be part of a shared key, so most documents leave before any pair is made.
 
 Tables with shared keys give candidates. Never are all pairs of a bucket formed: each member
-meets one pivot, and links found are confirmed on the full sets. In the next round the pivot
-comes from the bucket's largest component and meets only members outside it, and rounds go on
-until one finds no link. Similar documents share many tables (about a quarter at the least
-similarity), hence many pivots.
+meets one pivot of fitting size, and links found are confirmed on the full sets. In the next
+round the pivot comes from the bucket's largest component and meets only members outside it, and
+rounds go on until one finds no link. Similar documents share many tables (about a quarter at the
+least similarity), hence many pivots. Each round links whole components of the rounds before.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loyalflow.llm.components import connected_components
-from loyalflow.llm.storage import stored
+from loyalflow.llm.storage import Scratch, stored
 from loyalflow.llm.text import Words, blocks, mix, split_words, window_hashes, word_hashes
 
 SHINGLE = 5
@@ -108,22 +108,24 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(sketch, f"key {kind}, n_shingles long, class binary, halves array<long>")
 
 
-def _shared_keys(classes: DataFrame) -> DataFrame:
-    """(bucket, class) for each pair of half keys that several classes have."""
-    halves = stored(classes.select("class", F.posexplode("halves").alias("place", "half")), "half_keys")
-    repeated = stored(halves.groupBy("place", "half").count().where("count > 1").select("place", "half"), "repeated_half_keys")
-    members = halves.join(repeated, ["place", "half"]).groupBy("class").agg(F.map_from_entries(F.collect_list(F.struct("place", "half"))).alias("own"))
+def _shared_keys(sketches: DataFrame, keep: Scratch) -> DataFrame:
+    """(bucket, class, n) for each pair of half keys that several classes have."""
+    halves = sketches.where("class is not null").select("class", "n_shingles", F.posexplode("halves").alias("place", "half"))
+    digest = F.xxhash64("class")
+    repeated = halves.groupBy("place", "half").agg(F.min(digest).alias("a"), F.max(digest).alias("b")).where("a != b").select("place", "half")
+    members = halves.join(keep(repeated, "repeated_half_keys"), ["place", "half"])
+    own = F.map_from_entries(F.collect_set(F.struct("place", "half")))
+    members = members.groupBy("class").agg(F.first("n_shingles").alias("n"), own.alias("own")).where(F.size("own") > 1)
     tables = F.array(*(F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in combinations(range(HALF_KEYS), 2)))
     keys = (
-        members.where(F.size("own") > 1)
-        .select("class", "own", F.explode(tables).alias("t"))
-        .select("class", F.col("t.i").alias("i"), F.col("t.j").alias("j"), F.col("own")[F.col("t.i")].alias("x"), F.col("own")[F.col("t.j")].alias("y"))
+        members.select("class", "n", "own", F.explode(tables).alias("t"))
+        .select("class", "n", F.col("t.i").alias("i"), F.col("t.j").alias("j"), F.col("own")[F.col("t.i")].alias("x"), F.col("own")[F.col("t.j")].alias("y"))
         .where("x is not null and y is not null")
-        .select("class", F.xxhash64("i", "j", "x", "y").alias("bucket"))
+        .select("class", "n", F.xxhash64("i", "j", "x", "y").alias("bucket"))
     )
-    keys = stored(keys, "keys")
-    shared = stored(keys.groupBy("bucket").count().where("count > 1").select("bucket"), "shared_keys")
-    return stored(keys.join(shared, "bucket"), "buckets")
+    keys = keep(keys, "keys")
+    shared = keep(keys.groupBy("bucket").count().where("count > 1").select("bucket"), "shared_keys")
+    return keep(keys.join(shared, "bucket"), "buckets")
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -140,21 +142,26 @@ def _sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     return sets.join(wanted.select("class"), "class", "left_semi").groupBy("class").agg(F.first("shingles").alias("shingles"))
 
 
-def _candidates(buckets: DataFrame, components: DataFrame | None, turn: int) -> DataFrame:
-    """Pairs of each bucket's pivot, another one every turn, with its members in other components."""
+def _candidates(buckets: DataFrame, components: DataFrame | None, turn: int, percent: int, keep: Scratch) -> DataFrame:
+    """Pairs of each bucket's pivot, another one every turn, with its members in other components.
+
+    Sets of too different sizes can't be similar enough and make no pair.
+    """
     if components is None:
         members = buckets.withColumn("component", F.col("class"))
         order = F.col("class")
     else:
+        # The least class of a component belongs to it without being listed.
         sizes = components.groupBy("component").count()
-        found = components.join(sizes, "component").withColumnRenamed("node", "class")
-        members = buckets.join(found, "class", "left").withColumn("component", F.coalesce("component", "class"))
-        order = F.struct(-F.coalesce("count", F.lit(1)), F.xxhash64("bucket", "class", F.lit(turn)))
-    members = stored(members, "members")
-    pivots = members.groupBy("bucket").agg(F.min(F.struct(order.alias("o"), F.col("class").alias("class"), F.col("component").alias("component"))).alias("p"))
+        found = components.join(sizes, "component").select(F.col("node").alias("class"), "component", "count")
+        found = keep(found.union(sizes.select(F.col("component").alias("class"), "component", "count")), "component_sizes")
+        members = keep(buckets.join(found, "class", "left").withColumn("component", F.coalesce("component", "class")), "members")
+        order = F.struct(-F.coalesce("count", F.lit(0)), F.xxhash64("bucket", "class", F.lit(turn)))
+    pivots = members.groupBy("bucket").agg(F.min(F.struct(order.alias("o"), "class", "component", "n")).alias("p"))
     return (
-        members.join(stored(pivots, "pivots"), "bucket")
+        members.join(keep(pivots, "pivots"), "bucket")
         .where(F.col("component") != F.col("p.component"))
+        .where(100 * F.least("n", "p.n") >= percent * F.greatest("n", "p.n"))
         .select(F.least("class", "p.class").alias("a"), F.greatest("class", "p.class").alias("b"))
         .distinct()
     )
@@ -162,17 +169,23 @@ def _candidates(buckets: DataFrame, components: DataFrame | None, turn: int) ->
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
-    sized = sets.withColumn("n", F.size("shingles"))
-    both = pairs.join(sized.select(F.col("class").alias("a"), F.col("n").alias("na")), "a").join(
-        sized.select(F.col("class").alias("b"), F.col("n").alias("nb")), "b"
-    )
-    fitting = both.where(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")).select("a", "b")
     left, right = (sets.select(F.col("class").alias(x), F.col("shingles").alias(f"s{x}")) for x in "ab")
-    joined = fitting.join(left, "a").join(right, "b")
+    joined = pairs.join(left, "a").join(right, "b")
     shared = F.size(F.array_intersect("sa", "sb"))
     return joined.where(100 * shared >= percent * (F.size("sa") + F.size("sb") - shared)).select("a", "b")
 
 
+def _joined(components: DataFrame | None, links: DataFrame, keep: Scratch) -> DataFrame:
+    """The components after new links, found from links between the components before."""
+    if components is None:
+        return connected_components(links, keep)
+    of = {x: components.select(F.col("node").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab"}
+    between = links.join(of["a"], "a", "left").join(of["b"], "b", "left").select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b"))
+    moved = connected_components(between, keep)
+    after = components.join(moved.select(F.col("node").alias("component"), F.col("component").alias("into")), "component", "left")
+    return keep(after.select("node", F.coalesce("into", "component").alias("component")).union(moved), "components")
+
+
 def group_near_duplicates(
     documents: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE, percent: int = SIMILARITY
 ) -> DataFrame:
@@ -184,31 +197,31 @@ def group_near_duplicates(
     of the group) and kept (true for that document). Null, empty and blank texts have no
     shingles and are groups of their own. Other columns are not read.
     """
-    docs = _source(documents, key, text)
-    sketches = stored(_sketches(docs, shingle), "sketches")
-    classes = stored(
-        sketches.where("class is not null").groupBy("class").agg(F.min("key").alias("key"), F.first("halves").alias("halves")), "classes"
-    )
-    buckets = _shared_keys(classes)
-    wanted = stored(classes.select("class", "key").join(buckets.select("class").distinct(), "class", "left_semi"), "candidate_classes")
-    sets = stored(_sets(docs, wanted, shingle), "shingle_sets")
-
-    links, components = None, None
+    docs, keep = _source(documents, key, text), Scratch()
+    sketches = keep(_sketches(docs, shingle), "sketches")
+    classes = keep(sketches.where("class is not null").groupBy("class").agg(F.min("key").alias("key")), "classes")
+    buckets = _shared_keys(sketches, keep)
+    wanted = keep(classes.join(buckets.select("class").distinct(), "class", "left_semi"), "candidate_classes")
+    sets = keep(_sets(docs, wanted, shingle), "shingle_sets")
+
+    components = None
     for turn in count():
-        found = stored(_confirmed(_candidates(buckets, components, turn), sets, percent), "confirmed")
+        found = keep(_confirmed(_candidates(buckets, components, turn, percent, keep), sets, percent), "confirmed")
         if found.isEmpty():
             break
-        links = found if links is None else links.union(found)
-        components = connected_components(links)
+        components = _joined(components, found, keep)
 
     least = classes.select("class", F.col("key").alias("least"))
     if components is not None:
         groups = least.join(components.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
-        groups = stored(groups, "groups")
+        groups = keep(groups, "groups")
         first = groups.groupBy("component").agg(F.min("least").alias("least"))
         least = groups.drop("least").join(first, "component").select("class", "least")
-    out = sketches.select("key", "n_shingles", "class").join(stored(least, "least_keys"), "class", "left")
+    out = sketches.select("key", "n_shingles", "class").join(keep(least, "least_keys"), "class", "left")
     component = F.coalesce("least", "key")
-    return out.select(
+    out = out.select(
         F.col("key").alias(key), "n_shingles", component.alias("component_id"), (F.col("key") == component).alias("kept")
     )
+    out = stored(out, "near_duplicates")
+    keep.delete()
+    return out

@@ -14,6 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 8 << 20
+#: Rows of a block are numbered in 16 bits where they are sorted together with hashes.
+BLOCK_ROWS = 65_535
 
 
 @dataclass
@@ -43,7 +45,7 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str, limit: int = BLOCK_BY
         size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
         begin, before = 0, 0
         while begin < batch.num_rows:
-            end = max(begin + 1, int(np.searchsorted(size, before + limit, side="right")))
+            end = min(begin + BLOCK_ROWS, max(begin + 1, int(np.searchsorted(size, before + limit, side="right"))))
             yield batch.slice(begin, end - begin)
             begin, before = end, int(size[end - 1])
     pa.default_memory_pool().release_unused()
