@@ -19,9 +19,13 @@ def _identified(docs: DataFrame) -> DataFrame:
     return docs.withColumn("identity", F.struct("doc_id", F.md5("text").alias("digest")))
 
 
-def _chosen(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose identity is kept, which are too many to broadcast."""
-    return docs.join(kept.select("identity").hint("merge"), "identity", "left_semi")
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows of these identities.
+
+    They are few and are stored first, so Spark knows their size when it plans the join and
+    needn't shuffle the texts.
+    """
+    return docs.join(stored(dropped.select("identity"), "dropped"), "identity", "left_anti")
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +43,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Keep one document of each group of near duplicates."""
     docs = _identified(docs)
     groups = near_duplicates.group_near_duplicates(docs, key="identity")
-    return _chosen(docs, groups.where("kept")).dropDuplicates(["identity"]).drop("identity")
+    repeated = stored(groups.where("kept").groupBy("identity").count().where("count > 1").select("identity"), "repeated")
+    once = _without(docs, groups.where("not kept").select("identity").union(repeated))
+    return once.union(docs.join(repeated, "identity", "left_semi").dropDuplicates(["identity"])).drop("identity")
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +53,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     docs = _identified(docs)
     benchmark = spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet")
     found = decontaminate.find_passages(docs, benchmark, key="identity")
-    return _chosen(docs, found.where("n_hit = 0")).drop("identity")
+    return _without(docs, found.where("n_hit > 0")).drop("identity")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
