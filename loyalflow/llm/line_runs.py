@@ -100,7 +100,10 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     place = F.struct(*DOCUMENT, "at")
     first = stored(runs.groupBy("run").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "first_runs")
     later = runs.join(first, "run").where(place != F.col("first"))
-    deleted = later.select(*DOCUMENT, F.explode(F.sequence(F.col("at"), F.col("at") + F.col("n") - 1)).alias("at")).distinct()
+    # A copy may overlap the first one, whose lines stay.
+    same = F.col("key").eqNullSafe(F.col("first.key")) & (F.col("digest") == F.col("first.digest"))
+    begin = F.when(same, F.greatest(F.col("at"), F.col("first.at") + F.col("n"))).otherwise(F.col("at"))
+    deleted = later.select(*DOCUMENT, F.explode(F.sequence(begin, F.col("at") + F.col("n") - 1)).alias("at")).distinct()
     order = Window.partitionBy(*DOCUMENT).orderBy("at")
     return (
         deleted.join(ranked.select(*DOCUMENT, F.col("at").cast("long").alias("at"), "place"), [*DOCUMENT, "at"])

@@ -12,7 +12,7 @@ import zstandard
 from made_up import frame, sentence
 from pyspark.sql import functions as F
 
-from loyalflow.llm import decontaminate, language_model, line_runs, near_duplicates, warc
+from loyalflow.llm import components, decontaminate, language_model, line_runs, near_duplicates, warc
 from loyalflow.llm.components import connected_components
 
 
@@ -56,6 +56,13 @@ def test_padding_between_words_is_no_word(spark):
     assert [row["text"] for row in rows] == texts
 
 
+def test_copies_that_overlap_the_first_leave_it_whole(spark):
+    a, b = sentence(1, 25), sentence(2, 25)
+    texts = ["\n".join(["top", a, a, a, a, "end"]), "\n".join([b, "one", *[b, a] * 3, "two"])]
+    rows = line_runs.delete_repeated_runs(frame(spark, texts)).orderBy("doc_id").collect()
+    assert [row["text"] for row in rows] == ["\n".join(["top", a, a, "end"]), "\n".join([b, "one", b, a, "two"])]
+
+
 def test_line_runs_of_a_repeated_row_go(spark):
     passage = "\n".join(sentence(k, 20) for k in range(5))
     docs = frame(spark, [f"{sentence(91, 9)}\n{passage}", f"{passage}\n{sentence(92, 9)}"])
@@ -83,7 +90,9 @@ def test_near_duplicates_equal_exact_links(spark):
     assert [row["n_shingles"] for row in rows] == [len(x) for x in sets]
 
 
-def test_components_of_a_chain_and_a_star(spark):
+@pytest.mark.parametrize("one_task", [0, 1000])
+def test_components_of_a_chain_and_a_star(spark, monkeypatch, one_task):
+    monkeypatch.setattr(components, "ONE_TASK", one_task)
     links = [(k, k + 1) for k in range(20)] + [(100, k) for k in range(101, 150)] + [(7, 7), (3, 2)]
     rows = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     assert {row["node"]: row["component"] for row in rows} == {**dict.fromkeys(range(1, 21), 0), **dict.fromkeys(range(101, 150), 100)}
