@@ -6,11 +6,11 @@ before it. A transaction is credited to the latest offer that was open when the
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loyalflow.functions.quantiles import exact_quantiles_by
-from loyalflow.functions.timeline import carry_forward
+from loyalflow.functions.timeline import carry_forward, next_value
 from loyalflow.operators.events import PARSED_EVENTS_CTE, events_of_kind
 
 JOURNEY_COLUMNS = (
@@ -80,6 +80,26 @@ def offer_response_time(journeys: DataFrame) -> DataFrame:
     return counts.join(views, "offer_type", "left").join(completions, "offer_type", "left")
 
 
+def completion_time_curve(journeys: DataFrame, events: DataFrame) -> DataFrame:
+    """Share of receipts completed within so many days, by offer type and day.
+
+    Receipts that aren't completed count as open until the next receipt of the same card and
+    offer, or the end of the log. Each day's completions are weighed against the receipts still
+    followed on that day (the product-limit estimate), so open receipts bias nothing.
+    """
+    known = journeys.where(F.col("offer_type").isNotNull() & F.col("received_at").isNotNull())
+    following = next_value(known, ["customer_id", "offer_id"], "received_at", [F.col("event_id")], {"next_at": F.col("received_at")})
+    end = events.agg(F.max("ts").alias("end"))
+    followed = following.crossJoin(F.broadcast(end)).withColumn("until", F.coalesce("first_completed_at", "next_at", "end"))
+    day = F.floor(_hours("received_at", "until") / 24).cast("int")
+    days = followed.groupBy("offer_type", day.alias("day")).agg(F.count(F.lit(1)).alias("n"), F.count("first_completed_at").alias("completed"))
+    later = Window.partitionBy("offer_type").orderBy("day").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    so_far = Window.partitionBy("offer_type").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    at_risk = days.withColumn("at_risk", F.sum("n").over(later))
+    open_share = F.product(1 - F.col("completed") / F.col("at_risk")).over(so_far)
+    return at_risk.withColumn("completed_pct", 100 * (1 - open_share)).where("completed > 0").select("offer_type", "day", "at_risk", "completed", "completed_pct")
+
+
 def revenue_attribution(events: DataFrame, journeys: DataFrame) -> DataFrame:
     """Every transaction with the receipt it is credited to, if an offer was open.
 
@@ -162,6 +182,22 @@ OFFER_RESPONSE_TIME_SQL = f"WITH {ORDERED_CTE}" + """,
            count(*) FILTER (WHERE completed_in_time) AS completed_in_time, quantile_cont(view_hours, 0.5) AS median_hours_to_view,
            quantile_cont(completion_hours, 0.5) AS median_hours_to_completion, quantile_cont(completion_hours, 0.9) AS p90_hours_to_completion
     FROM hours GROUP BY offer_type"""
+COMPLETION_TIME_CURVE_SQL = f"WITH {ORDERED_CTE}" + """,
+    followed AS (
+        SELECT offer_type, first_completed_at IS NOT NULL AS done,
+               coalesce(first_completed_at, lead(received_at) OVER (PARTITION BY customer_id, offer_id ORDER BY received_at, event_id),
+                        (SELECT max(ts) FROM events)) - received_at AS stretch
+        FROM ordered WHERE offer_type IS NOT NULL AND received_at IS NOT NULL
+    ),
+    days AS (SELECT offer_type, CAST(floor(epoch(stretch) / 86400) AS INTEGER) AS day, done FROM followed),
+    counts AS (
+        SELECT offer_type, day, count(*) FILTER (WHERE done) AS completed,
+               CAST(sum(count(*)) OVER (PARTITION BY offer_type ORDER BY day DESC) AS BIGINT) AS at_risk
+        FROM days GROUP BY offer_type, day
+    )
+    SELECT a.offer_type, a.day, a.at_risk, a.completed, 100 * (1 - product(1 - b.completed / b.at_risk)) AS completed_pct
+    FROM counts a JOIN counts b ON b.offer_type = a.offer_type AND b.day <= a.day
+    WHERE a.completed > 0 GROUP BY ALL"""
 ATTRIBUTION_CTE = ORDERED_CTE + """,
     credits AS (
         SELECT e.event_id, arg_max(o.event_id, (o.received_at, o.event_id)) AS receipt_id

@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loyalflow.operators import (
     attribution,
+    audiences,
     cleaning,
     cohort as cohort_ops,
     cube,
     funnel as funnel_ops,
+    groups,
     insights as insight_ops,
     kpis,
     models,
@@ -399,6 +401,23 @@ def transaction_model_quality(spark: SparkSession, path: str) -> DataFrame:
 # Targeting reports
 
 
+def audience_overlap(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Write one summary of the customers of each offer; compare all audiences from these."""
+    c = _catalog(spark, path)
+    summaries = _store(spark, audiences.summarise_audiences(c.tables.deliveries, c.offers), "audience_summaries", out)
+    return audiences.audience_overlap(summaries)
+
+
+def customer_groups(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Divide the customers into five groups and write a profile of each group to ``out``."""
+    c = _catalog(spark, path)
+    measures = groups.customer_measures(c.summary, c.tables.deliveries)
+    measures = _store(spark, measures, "customer_measures", None)
+    found = _store(spark, groups.group_customers(measures), "customer_groups", None)
+    _store(spark, groups.group_profiles(measures, found), "customer_group_profiles", out)
+    return found
+
+
 def next_best_offer(spark: SparkSession, path: str) -> DataFrame:
     """For every clean customer the offer they are most likely to complete."""
     c = _catalog(spark, path)
@@ -442,6 +461,10 @@ def offer_response_time(spark: SparkSession, path: str) -> DataFrame:
     return attribution.offer_response_time(ordered_offer_journey(spark, path))
 
 
+def completion_time_curve(spark: SparkSession, path: str) -> DataFrame:
+    return attribution.completion_time_curve(ordered_offer_journey(spark, path), _catalog(spark, path).events)
+
+
 def revenue_attribution(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Write and return every transaction with the offer it is credited to."""
     credited = attribution.revenue_attribution(_catalog(spark, path).events, ordered_offer_journey(spark, path))

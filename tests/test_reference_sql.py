@@ -30,6 +30,7 @@ from oracle import compare
 REFERENCE_SQL = [
     ("ordered_offer_journey", attribution.ORDERED_OFFER_JOURNEY_SQL),
     ("offer_response_time", attribution.OFFER_RESPONSE_TIME_SQL),
+    ("completion_time_curve", attribution.COMPLETION_TIME_CURVE_SQL),
     ("revenue_attribution", attribution.REVENUE_ATTRIBUTION_SQL),
     ("campaign_roi", attribution.CAMPAIGN_ROI_SQL),
     ("purchase_retention", retention.PURCHASE_RETENTION_SQL),
