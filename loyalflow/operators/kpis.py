@@ -41,7 +41,11 @@ def _kpi_row(
         F.count(amount).alias("amounts"),
     )
     buyers = active.agg(F.count(F.lit(1)).alias("active_customers"))
-    row = base.crossJoin(outcomes).crossJoin(money).crossJoin(buyers)
+    return kpi_record(base.crossJoin(outcomes).crossJoin(money).crossJoin(buyers))
+
+
+def kpi_record(row: DataFrame) -> DataFrame:
+    """The KPI record from one row of counts and sums."""
     return row.select(
         F.coalesce(F.col("total_revenue"), F.lit(0.0)).alias("total_revenue"),
         F.col("total_customers").cast("long"),

@@ -23,7 +23,8 @@ def _outcome_counts() -> list:
     ]
 
 
-def _with_rates(df: DataFrame) -> DataFrame:
+def with_rates(df: DataFrame) -> DataFrame:
+    """Add both rates to counts of offers received, viewed and completed."""
     return df.withColumn("view_rate", pct(F.col("viewed"), F.col("received"))).withColumn(
         "completion_rate", pct(F.col("completed"), F.col("received"))
     )
@@ -32,7 +33,7 @@ def _with_rates(df: DataFrame) -> DataFrame:
 def offer_type_performance(journey: DataFrame) -> DataFrame:
     """Per non-NULL offer_type: received, viewed, completed and unrounded rates."""
     out = journey.where(F.col("offer_type").isNotNull()).groupBy("offer_type").agg(*_outcome_counts())
-    return _with_rates(out).select(
+    return with_rates(out).select(
         "offer_type", "received", "viewed", "completed", "view_rate", "completion_rate"
     )
 
@@ -44,7 +45,7 @@ def offer_performance(journey: DataFrame) -> DataFrame:
     one row per offer.
     """
     out = journey.groupBy("offer_id", "offer_type").agg(*_outcome_counts())
-    return _with_rates(out).select(
+    return with_rates(out).select(
         "offer_id", "offer_type", "received", "viewed", "completed", "view_rate", "completion_rate"
     )
 
@@ -81,10 +82,15 @@ def channel_performance(journey: DataFrame, channels=vocab.CHANNELS) -> DataFram
     stacked = one_row.selectExpr(
         f"stack({len(channels)}, {stack_args}) as (channel, offers_sent, completions)"
     )
+    return with_channel_rate(stacked)
+
+
+def with_channel_rate(df: DataFrame) -> DataFrame:
+    """Add the rounded completion rate to counts of sends and completions."""
     rate = F.coalesce(
         round_exact_half_even(pct(F.col("completions"), F.col("offers_sent"))), F.lit(0.0)
     )
-    return stacked.select("channel", "offers_sent", "completions", rate.alias("completion_rate"))
+    return df.select("channel", "offers_sent", "completions", rate.alias("completion_rate"))
 
 
 def share_of_total(df: DataFrame, measure: str, name: str = "share_pct") -> DataFrame:

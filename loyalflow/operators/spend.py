@@ -45,7 +45,12 @@ def customer_spend(customers: DataFrame, purchases: DataFrame) -> DataFrame:
 
     Purchases of cards that are not clean customers drop out of the left join.
     """
-    totals = spend_totals(purchases).select("customer_id", "total_spend", "num_transactions")
+    return attach_spend(customers, spend_totals(purchases))
+
+
+def attach_spend(customers: DataFrame, totals: DataFrame) -> DataFrame:
+    """``customers`` with the totals of their cards."""
+    totals = totals.select("customer_id", "total_spend", "num_transactions")
     return customers.join(totals, "customer_id", "left").select(
         *customers.columns,
         F.coalesce(F.col("total_spend"), F.lit(0).cast(SPEND)).cast(SPEND).alias("total_spend"),

@@ -11,6 +11,7 @@ import json
 import re
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,11 +73,33 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     check_schema(name, stored.schema, declared)
     files = stored.inputFiles()
     if len(files) > 1:
-        for file, schema in file_schemas(spark, files).items():
-            check_schema(f"{name}, file {file}", schema, declared)
+        _check_files(spark, name, files)
     return spark.read.schema(declared).parquet(location)
 
 
+def _check_files(spark: SparkSession, name: str, files: list[str]) -> None:
+    for file, schema in file_schemas(spark, files).items():
+        check_schema(f"{name}, file {file}", schema, BASE_TABLES[name])
+
+
+def list_files(spark: SparkSession, path: str, name: str) -> list[str]:
+    """The files of a base table, none if it has no folder yet."""
+    try:
+        return sorted(spark.read.schema(BASE_TABLES[name]).parquet(table_path(path, name)).inputFiles())
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+
+
+def read_files(spark: SparkSession, name: str, files: list[str]) -> DataFrame:
+    """Read only these files of a base table, with its declared schema."""
+    if not files:
+        return spark.createDataFrame([], BASE_TABLES[name])
+    _check_files(spark, name, files)
+    return spark.read.schema(BASE_TABLES[name]).parquet(*files)
+
+
 class BaseTables:
     """The five raw tables, each read with its declared schema when it is first used."""
 
