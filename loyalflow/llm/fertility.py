@@ -5,10 +5,12 @@ foreign text needs more tokens per character and falls back to single bytes; rep
 uses few distinct tokens. Each measure has an accepted band per script.
 
 A script's bands are wide on purpose: they are meant to reject text that no reader would
-call prose. Latin prose has 1.5 characters a token or more (1.27 in short texts full of numbers),
-encoded bytes 1.2 or less. Languages with many accents, such as Vietnamese, have as few, but in
-short words. Encoded prose has up to 1.3, but dozens of tokens a word. Short texts are judged by the plain counts alone, because their measures vary.
-The plain counts reject texts of few words, of repeated passages and of mark-up symbols.
+call prose. Latin prose has 1.5 characters a token or more, encoded bytes 1.4 or less.
+Languages with many accents, such as Vietnamese, have as few, but in short words. Encoded prose
+has dozens of tokens a word. Up to a fifth of the tokens of Latin prose are marks without a letter
+or digit, even in short texts; tables and mark-up have more. A short text can't hold many
+different tokens, so it needs less entropy. The plain counts only reject texts of few words and
+of repeated passages.
 """
 
 from __future__ import annotations
@@ -26,21 +28,23 @@ from loyalflow.llm.text import Words, blocks, gather, split_words, window_hashes
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
-MAX_SYMBOLS_PERCENT = 30
 SYMBOLS = "#*$%&|<>"
 
 
+SHORT_ENTROPY = 0.7
+
+
 @dataclass(frozen=True)
 class Band:
-    """Accepted measures of one script; a text of fewer than ``min_tokens`` always passes."""
+    """Accepted measures of one script."""
 
     min_chars_per_token: float
     max_chars_per_token: float
     max_byte_share: float
-    min_entropy: float  # bits per token
+    min_entropy: float  # bits per token, or SHORT_ENTROPY of what so few tokens can have
+    max_mark_share: float  # tokens without a letter or digit
     short_words: float = 0.0  # tokens per word up to which min_chars_per_token doesn't count
     max_tokens_per_word: float = float("inf")
-    min_tokens: int = 50
 
 
 #: Scripts by the first and last code point of their letters.
@@ -51,16 +55,16 @@ SCRIPTS = {
     "cjk": ((0x3040, 0x30FF), (0x3400, 0x9FFF), (0xAC00, 0xD7AF)),
 }
 BANDS = {
-    "latin": Band(1.25, 12.0, 0.25, 4.0, short_words=3.5, max_tokens_per_word=12.0),
-    "greek": Band(0.5, 12.0, 0.5, 3.5),
-    "cyrillic": Band(0.8, 12.0, 0.4, 3.8),
-    "cjk": Band(0.25, 4.0, 0.95, 3.5),
-    "other": Band(0.2, 12.0, 1.0, 3.0),
+    "latin": Band(1.4, 12.0, 0.25, 4.0, 0.2, short_words=3.5, max_tokens_per_word=12.0),
+    "greek": Band(0.5, 12.0, 0.5, 3.5, 0.3),
+    "cyrillic": Band(0.8, 12.0, 0.4, 3.8, 0.3),
+    "cjk": Band(0.25, 4.0, 0.95, 3.5, 0.4),
+    "other": Band(0.2, 12.0, 1.0, 3.0, 0.5),
 }
 
 SCHEMA = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, "
-    "kept boolean, script string, n_tokens long, chars_per_token double, byte_share double, token_entropy double"
+    "kept boolean, script string, n_tokens long, chars_per_token double, byte_share double, token_entropy double, mark_share double"
 )
 
 
@@ -124,7 +128,7 @@ def _entropy(tokens: np.ndarray, row: np.ndarray, texts: int) -> np.ndarray:
     return np.bincount(of, weights=-share * np.log2(share), minlength=texts)
 
 
-def _measure(texts: pa.Array, vocabulary, is_byte: np.ndarray, bands: dict[str, Band]) -> list[pa.Array]:
+def _measure(texts: pa.Array, vocabulary, is_byte: np.ndarray, is_mark: np.ndarray, bands: dict[str, Band]) -> list[pa.Array]:
     words = split_words(texts)
     n_words = words.counts
     lengths = pc.utf8_length(words.vocabulary).to_numpy(zero_copy_only=False).astype(np.int64)
@@ -136,13 +140,15 @@ def _measure(texts: pa.Array, vocabulary, is_byte: np.ndarray, bands: dict[str,
     pieces = vocabulary.encode(words.vocabulary.to_pylist(), num_threads=1)
     sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
     flat = np.fromiter((x for ids in pieces for x in ids), np.int64, int(sizes.sum()))
-    bytes_in = _sums(is_byte[flat], np.concatenate([[0], np.cumsum(sizes)]))
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    bytes_in, marks_in = _sums(is_byte[flat], ends), _sums(is_mark[flat], ends)
     n_tokens = _sums(sizes[words.code], words.starts)
     entropy = _entropy(gather(flat, sizes, words.code), np.repeat(words.row, sizes[words.code]), len(texts))
 
     some = np.maximum(n_tokens, 1)
     chars_per_token = word_chars / some
     byte_share = _sums(bytes_in[words.code], words.starts) / some
+    mark_share = _sums(marks_in[words.code], words.starts) / some
     scripts = _scripts(words)
     limit = {name: np.array([getattr(bands[s], name) for s in scripts]) for name in Band.__dataclass_fields__}
     fits = (
@@ -150,11 +156,11 @@ def _measure(texts: pa.Array, vocabulary, is_byte: np.ndarray, bands: dict[str,
         & (n_tokens <= limit["max_tokens_per_word"] * np.maximum(n_words, 1))
         & (chars_per_token <= limit["max_chars_per_token"])
         & (byte_share <= limit["max_byte_share"])
-        & (entropy >= limit["min_entropy"])
+        & (entropy >= np.minimum(limit["min_entropy"], SHORT_ENTROPY * np.log2(some)))
+        & (mark_share <= limit["max_mark_share"])
     )
     n_symbols = _sums(symbols[words.code], words.starts)
-    failed_symbols = 100 * n_symbols > MAX_SYMBOLS_PERCENT * n_words
-    kept = ~failed & ~failed_symbols & (fits | (n_tokens < limit["min_tokens"]))
+    kept = ~failed & fits
     columns = [n_words, word_chars, n_symbols, _duplicate_lines(texts), repeated]
     return [
         *(pa.array(x, pa.int64()) for x in columns),
@@ -162,7 +168,7 @@ def _measure(texts: pa.Array, vocabulary, is_byte: np.ndarray, bands: dict[str,
         pa.array(kept),
         pa.array(scripts, pa.string()),
         pa.array(n_tokens, pa.int64()),
-        *(pa.array(x, pa.float64()) for x in (chars_per_token, byte_share, entropy)),
+        *(pa.array(x, pa.float64()) for x in (chars_per_token, byte_share, entropy, mark_share)),
     ]
 
 
@@ -176,7 +182,9 @@ def _measurer(vocabulary_file: str, bands: dict[str, Band] | None) -> Callable[[
 
         vocabulary = sentencepiece.SentencePieceProcessor(model_proto=model)
         is_byte = np.array([vocabulary.is_byte(i) for i in range(vocabulary.vocab_size())])
-        return lambda texts: _measure(texts, vocabulary, is_byte, bands or BANDS)
+        pieces = [vocabulary.id_to_piece(i).lstrip("\u2581") for i in range(vocabulary.vocab_size())]
+        is_mark = np.array([bool(piece) and not any(map(str.isalnum, piece)) for piece in pieces]) & ~is_byte
+        return lambda texts: _measure(texts, vocabulary, is_byte, is_mark, bands or BANDS)
 
     return load
 

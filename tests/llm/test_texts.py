@@ -52,6 +52,15 @@ def test_bands_reject_encoded_text_and_keep_prose(spark, tokenizers):
     assert [row["kept"] for row in rows] == [True] * len(PROSE) + [False] * 6
 
 
+def test_short_texts_are_judged_by_the_vocabulary_too(spark, tokenizers):
+    data = np.random.default_rng(1)
+    # Made-up texts of 10 to 15 words: encoded bytes, a table, and a plain sentence.
+    encoded = [" ".join(base64.b64encode(data.bytes(6)).decode() for _ in range(12)) for _ in range(5)]
+    table = "| item | price | stock |\n| cup | 4 | 12 |\n| mug | 5 | 9 |"
+    rows = fertility.measure_fertility(frame(spark, [*encoded, table, PROSE["english"][:80]]), f"{tokenizers}/piece_bpe_32k.model").orderBy("doc_id").collect()
+    assert [row["kept"] for row in rows] == [False] * 6 + [True] and not any(row["base_failed"] for row in rows)
+
+
 def test_kept_rows_are_those_with_the_verdict(odd_documents, tokenizers):
     file = f"{tokenizers}/piece_bpe_32k.model"
     kept = fertility.keep_fluent(odd_documents, file)
