@@ -8,8 +8,9 @@ one class has can't be part of a shared key, so most documents leave before any
 Tables with shared keys give candidates. Never are all pairs of a bucket formed: each member
 meets one pivot of fitting size, and links found are confirmed on the full sets. In the next
 round the pivot comes from the bucket's largest component and meets only members outside it, and
-rounds go on until one finds no link. Similar documents share many tables (about a quarter at the
-least similarity), hence many pivots. Each round links whole components of the rounds before.
+rounds go on until one of all tables finds no link. Similar documents share many tables (about a
+quarter at the least similarity), hence many pivots. Each round links whole components of the
+rounds before.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ SHINGLE = 5
 SIMILARITY = 80  # percent
 HALF_KEYS = 14
 HASHES_PER_HALF = 3
+#: The first round takes one in so many tables, which link most near copies; later rounds take all.
+FIRST_TABLES = 8
 
 
 def _shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -149,7 +152,9 @@ def _candidates(buckets: DataFrame, components: DataFrame | None, turn: int, per
     """
     if components is None:
         members = buckets.withColumn("component", F.col("class"))
-        order = F.col("class")
+        if turn == 0:
+            members = members.where(F.pmod("bucket", F.lit(FIRST_TABLES)) == 0)
+        order = F.xxhash64("class", F.lit(turn))
     else:
         # The least class of a component belongs to it without being listed.
         sizes = components.groupBy("component").count()
@@ -207,9 +212,10 @@ def group_near_duplicates(
     components = None
     for turn in count():
         found = keep(_confirmed(_candidates(buckets, components, turn, percent, keep), sets, percent), "confirmed")
-        if found.isEmpty():
+        if not found.isEmpty():
+            components = _joined(components, found, keep)
+        elif turn:
             break
-        components = _joined(components, found, keep)
 
     least = classes.select("class", F.col("key").alias("least"))
     if components is not None:
