@@ -23,6 +23,7 @@ from loyalflow.operators import (
     insights as insight_ops,
     kpis,
     models,
+    paths,
     performance,
     profiles,
     quality,
@@ -465,6 +466,13 @@ def completion_time_curve(spark: SparkSession, path: str) -> DataFrame:
     return attribution.completion_time_curve(ordered_offer_journey(spark, path), _catalog(spark, path).events)
 
 
+def frequent_journeys(spark: SparkSession, path: str) -> DataFrame:
+    """The sequences of events that at least one percent of the clean customers go through."""
+    c = _catalog(spark, path)
+    steps = paths.journey_steps(c.events, c.offers, c.stored_customers)
+    return paths.frequent_journeys(steps, c.stored_customers.count())
+
+
 def revenue_attribution(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Write and return every transaction with the offer it is credited to."""
     credited = attribution.revenue_attribution(_catalog(spark, path).events, ordered_offer_journey(spark, path))
