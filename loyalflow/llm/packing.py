@@ -1,9 +1,11 @@
 """Pack tokenised documents into training sequences of a fixed length.
 
-Each packing task takes an equal share of the pieces, longest first, and fits them online into
-a bounded number of open sequences. A bitset has a bit for every free length that some open
+Each packing task takes an equal share of the pieces in mixed order and fits them online into a
+bounded number of open sequences. A bitset has a bit for every free length that some open
 sequence has, so the best fit is the lowest bit at or above the piece's length. When too many
-sequences are open, the fullest one closes.
+sequences are open, the fullest one closes. Pieces arrive in small groups, and the longest of a
+group is placed first: short pieces then fill what long ones leave. Neither the open sequences nor
+a group grow with the documents.
 """
 
 from __future__ import annotations
@@ -27,7 +29,9 @@ from loyalflow.llm.text import blocks, gather, split_words
 
 CAPACITY = 4096
 END = 1
-OPEN_SEQUENCES = 65_536
+OPEN_SEQUENCES = 1024
+#: Groups of about twice as many pieces leave the fewest gaps.
+PIECES_TOGETHER = 2000
 PIECES_PER_TASK = 200_000
 
 
@@ -106,6 +110,13 @@ class BestFit:
                 self._take((self.free & -self.free).bit_length() - 1)
         return sequence, self.capacity - room
 
+    def place_together(self, lengths: np.ndarray) -> np.ndarray:
+        """Sequence and offset of each of some pieces, placed from the longest to the shortest."""
+        placed = np.empty((len(lengths), 2), np.int64)
+        order = np.argsort(-lengths, kind="stable")
+        placed[order] = np.array([self.place(n) for n in lengths[order].tolist()], np.int64).reshape(-1, 2)
+        return placed
+
 
 def tokenise(documents: DataFrame, tokenizer_file: str, key: str, text: str, capacity: int, end: int, keep_ids: bool) -> DataFrame:
     """Cut each document's ids, closed by ``end``, into pieces of at most ``capacity``."""
@@ -168,11 +179,14 @@ def pack_documents(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer, task = BestFit(capacity, open_sequences), TaskContext.get().partitionId() << 32
         for batch in batches:
-            placed = np.array([packer.place(n) for n in batch.column("length").to_pylist()], np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(task + placed[:, 0]), pa.array(placed[:, 1])], [*batch.schema.names, "sequence_id", "offset"]
-            )
+            for first in range(0, batch.num_rows, PIECES_TOGETHER):
+                group = batch.slice(first, PIECES_TOGETHER)
+                placed = packer.place_together(group.column("length").to_numpy())
+                yield pa.RecordBatch.from_arrays(
+                    [*group.columns, pa.array(task + placed[:, 0]), pa.array(placed[:, 1])], [*group.schema.names, "sequence_id", "offset"]
+                )
 
     schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
-    order = [F.desc("length"), *(c for c in (key, "piece", "ids_crc32"))]
+    # A fixed order, so that a task that runs again packs alike.
+    order = [F.xxhash64("ids_crc32", "piece"), key, "piece", "ids_crc32"]
     return pieces.repartition(tasks).sortWithinPartitions(*order).mapInArrow(pack, schema)
