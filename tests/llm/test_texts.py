@@ -128,16 +128,16 @@ def test_few_open_sequences_close_the_fullest_first():
 
 def test_packing_leaves_few_gaps_though_sequences_close_early():
     lengths = np.minimum(np.random.default_rng(0).lognormal(6, 1, 150_000).astype(np.int64) + 1, packing.CAPACITY)
-    packer, placed, most_open = packing.BestFit(packing.CAPACITY, packing.OPEN_SEQUENCES), [], 0
+    packer, placed = packing.BestFit(packing.CAPACITY, packing.OPEN_SEQUENCES), []
     for first in range(0, len(lengths), packing.PIECES_TOGETHER):
         placed.append(packer.place_together(lengths[first : first + packing.PIECES_TOGETHER]))
-        most_open = max(most_open, packer.n_open)
     sequence, offset = np.concatenate(placed).T
     order = np.lexsort((offset, sequence))
     ends = (offset + lengths)[order]
     starts_anew = np.diff(sequence[order]) > 0
     assert (offset[order][1:] == np.where(starts_anew, 0, ends[:-1])).all() and ends.max() <= packing.CAPACITY
-    assert most_open == packing.OPEN_SEQUENCES
+    with_room = (np.bincount(sequence, lengths) < packing.CAPACITY).sum()
+    assert with_room > packer.n_open  # the others closed before they were full
     assert packer.sequences <= 1.001 * lengths.sum() / packing.CAPACITY + 1
 
 
