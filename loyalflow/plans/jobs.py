@@ -33,6 +33,7 @@ from loyalflow.operators import (
     sketches,
     spend,
     targeting,
+    uplift,
 )
 from loyalflow.operators.cohort import DEFAULT_COHORT, Cohort
 from loyalflow.plans.catalog import Catalog
@@ -473,6 +474,13 @@ def frequent_journeys(spark: SparkSession, path: str) -> DataFrame:
     return paths.frequent_journeys(steps, c.stored_customers.count())
 
 
+def offer_spend_uplift(spark: SparkSession, path: str) -> DataFrame:
+    """Per offer, how much more clean customers spend while it is open than just before."""
+    c = _catalog(spark, path)
+    spent = uplift.spend_around_receipts(ordered_offer_journey(spark, path), c.events, c.stored_customers, c.origin, c.as_of)
+    return uplift.offer_spend_uplift(spent, c.tables.promotions)
+
+
 def revenue_attribution(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Write and return every transaction with the offer it is credited to."""
     credited = attribution.revenue_attribution(_catalog(spark, path).events, ordered_offer_journey(spark, path))
