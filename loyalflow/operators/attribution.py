@@ -60,7 +60,7 @@ def ordered_offer_journey(events: DataFrame, promotions: DataFrame) -> DataFrame
     ).select(*JOURNEY_COLUMNS)
 
 
-def _hours(since: str, until: str) -> Column:
+def hours_between(since: str, until: str) -> Column:
     """Elapsed hours between two times, whatever the session's time zone."""
     return F.expr(f"cast(cast({until} - {since} as interval second) as decimal(18, 6))").cast("double") / 3600
 
@@ -74,7 +74,7 @@ def offer_response_time(journeys: DataFrame) -> DataFrame:
         F.count("first_completed_at").alias("completed"),
         F.count_if("completed_in_time").alias("completed_in_time"),
     )
-    hours = known.select("offer_type", _hours("received_at", "first_viewed_at").alias("view"), _hours("received_at", "first_completed_at").alias("completion"))
+    hours = known.select("offer_type", hours_between("received_at", "first_viewed_at").alias("view"), hours_between("received_at", "first_completed_at").alias("completion"))
     views = exact_quantiles_by(hours, "offer_type", "view", [0.5], ["median_hours_to_view"])
     completions = exact_quantiles_by(hours, "offer_type", "completion", [0.5, 0.9], ["median_hours_to_completion", "p90_hours_to_completion"])
     return counts.join(views, "offer_type", "left").join(completions, "offer_type", "left")
@@ -91,7 +91,7 @@ def completion_time_curve(journeys: DataFrame, events: DataFrame) -> DataFrame:
     following = next_value(known, ["customer_id", "offer_id"], "received_at", [F.col("event_id")], {"next_at": F.col("received_at")})
     end = events.agg(F.max("ts").alias("end"))
     followed = following.crossJoin(F.broadcast(end)).withColumn("until", F.coalesce("first_completed_at", "next_at", "end"))
-    day = F.floor(_hours("received_at", "until") / 24).cast("int")
+    day = F.floor(hours_between("received_at", "until") / 24).cast("int")
     days = followed.groupBy("offer_type", day.alias("day")).agg(F.count(F.lit(1)).alias("n"), F.count("first_completed_at").alias("completed"))
     later = Window.partitionBy("offer_type").orderBy("day").rowsBetween(Window.currentRow, Window.unboundedFollowing)
     so_far = Window.partitionBy("offer_type").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loyalflow.functions.timeline import running_total
+from loyalflow.functions.timeline import running_totals
 from loyalflow.operators.events import events_of_kind
 
 #: Amounts are summed as decimals, so that equal totals cancel out to exactly 0.
@@ -37,7 +37,7 @@ def spend_around_receipts(journeys: DataFrame, events: DataFrame, customers: Dat
     sales = sales.select("customer_id", "event_id", "ts", F.col("amount").try_cast(MONEY).alias("amount"), F.lit(True).alias("is_sale"))
     both = sales.unionByName(marked, allowMissingColumns=True)
     # At equal times marks come first: a sale at the very moment belongs to what begins there.
-    totals = running_total(both, ["customer_id"], "ts", [F.col("is_sale"), F.col("event_id")], "amount", "total").where("not is_sale")
+    totals = running_totals(both, ["customer_id"], "ts", [F.col("is_sale"), F.col("event_id")], {"total": F.col("amount")}).where("not is_sale")
     sums = {name: F.sum(F.col("total") * F.col(name)).cast("double").alias(f"spend_{name}") for name in ("before", "after")}
     return totals.groupBy("event_id", "customer_id", "offer_id").agg(*sums.values())
 

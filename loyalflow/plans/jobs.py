@@ -20,6 +20,7 @@ from loyalflow.operators import (
     cube,
     funnel as funnel_ops,
     groups,
+    history,
     insights as insight_ops,
     kpis,
     models,
@@ -481,6 +482,12 @@ def offer_spend_uplift(spark: SparkSession, path: str) -> DataFrame:
     return uplift.offer_spend_uplift(spent, c.tables.promotions)
 
 
+def receipt_features(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Write and return a training table of what customers had done before each receipt."""
+    features = history.receipt_features(ordered_offer_journey(spark, path), _catalog(spark, path).events)
+    return _store(spark, features, "receipt_features", out)
+
+
 def revenue_attribution(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Write and return every transaction with the offer it is credited to."""
     credited = attribution.revenue_attribution(_catalog(spark, path).events, ordered_offer_journey(spark, path))
