@@ -141,3 +141,13 @@ def test_model_knows_the_order_of_words(spark):
     rows = {row["doc_id"]: row for row in language_model.score_texts(docs, "learn").collect()}
     assert rows[100]["base_score"] == pytest.approx(rows[101]["base_score"])
     assert rows[100]["score"] > 0.5 * rows[101]["score"]
+
+
+def test_ends_of_texts_without_frequent_words_count_once(spark):
+    texts = [None, "", None, sentence(1, 50), sentence(2, 50)]
+    docs = frame(spark, texts).withColumn("learn", F.lit(True))
+    seen = Counter(word for text in texts for word in [*(text or "").split(), None])
+    scale = sum(seen.values()) + 0.1 * (len(seen) + 1)
+    for row in language_model.score_texts(docs, "learn").collect():
+        words = [*(texts[row["doc_id"]] or "").split(), None]
+        assert row["base_score"] == pytest.approx(sum(math.log10((seen[word] + 0.1) / scale) for word in words))
