@@ -169,14 +169,18 @@ def start_funnel(
         .agg(F.count(F.lit(1)).alias("n"))
     )
 
+    # Added up, not joined: a join passes over state partitions without a match, and Spark then
+    # fails the batch because they were never committed.
     def shape(df: DataFrame) -> DataFrame:
-        stages = df.sparkSession.createDataFrame(
-            [(stage, i, kind) for i, (stage, kind) in enumerate(zip(vocab.FUNNEL_STAGES, vocab.EVENT_KINDS.values()), start=1)],
-            "stage string, stage_order int, kind string",
-        )
-        return stages.join(df, "kind", "left").select(
-            "stage", "stage_order", F.coalesce("n", F.lit(0)).cast("long").alias("count")
+        stages = F.array(
+            *(
+                F.struct(F.lit(stage).alias("stage"), F.lit(i).alias("stage_order"), F.when(F.col("kind") == kind, F.col("n")).otherwise(0).alias("n"))
+                for i, (stage, kind) in enumerate(zip(vocab.FUNNEL_STAGES, vocab.EVENT_KINDS.values()), start=1)
+            )
         )
+        none = df.sparkSession.range(1).select(F.lit(None).cast("string").alias("kind"), F.lit(0).cast("long").alias("n"))
+        counts = df.unionByName(none).select(F.inline(stages))
+        return counts.groupBy("stage", "stage_order").agg(F.sum("n").alias("count"))
 
     writer = _start(kinds, "complete", checkpoint_dir, available_now, processing_time)
     return writer.foreachBatch(batch_writer(out_dir, shape)).start()

@@ -111,6 +111,17 @@ def test_funnel(spark, tmp_path, log):
     assert [r["count"] for r in got.orderBy("stage_order").collect()] == [4, 2, 1, 4]
 
 
+def test_funnel_of_a_log_too_large_to_broadcast(spark, tmp_path):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = _run_twice(spark, tmp_path, jobs.start_funnel, FIRST_ARRIVAL, SECOND_ARRIVAL, ACTIVITY)
+        got = jobs.read_funnel(spark, out).orderBy("stage_order").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert [r["count"] for r in got] == [4, 2, 1, 4]
+
+
 def test_spend_upsert(spark, tmp_path):
     out = _run_twice(spark, tmp_path, jobs.start_spend_upsert, PURCHASES_ONE, PURCHASES_TWO, PURCHASES)
     got = {r["customer_id"]: (r["total_spend"], r["num_transactions"]) for r in jobs.read_spend_table(spark, out).collect()}
