@@ -10,7 +10,7 @@ line break, so every record is one line and Spark reads one file with many tasks
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,16 +77,26 @@ def ingest_raw_sources(spark: SparkSession, exports: dict[str, str], out: str) -
     return stored
 
 
+def _digest(rows: DataFrame) -> list[Column]:
+    """128 bits that tell rows apart; hashes pass over nulls, so these are named separately."""
+    values = [part for name in rows.columns for part in (F.col(name).isNull(), F.col(name))]
+    return [F.xxhash64(F.lit(seed), *values).alias(f"digest_{seed}") for seed in (1, 2)]
+
+
 def round_trip_report(ingested: dict[str, DataFrame], originals: dict[str, DataFrame]) -> DataFrame:
     """Per source: rows ingested and the size of the symmetric multiset difference with
-    the original table (0 when every value and every repeated row survived)."""
+    the original table (0 when every value and every repeated row survived).
+
+    Both tables are counted by row digest in one pass, so payloads stay out of the shuffle."""
     parts = []
     for source, got in ingested.items():
         want = originals[source].select(*got.columns)
-        mismatched = got.exceptAll(want).unionByName(want.exceptAll(got))
+        both = got.select(*_digest(got), F.lit(1).alias("n")).unionByName(want.select(*_digest(want), F.lit(-1).alias("n")))
+        surplus = both.groupBy("digest_1", "digest_2").agg(F.sum("n").alias("surplus"))
+        mismatched = surplus.agg(F.coalesce(F.sum(F.abs("surplus")), F.lit(0)).alias("mismatched"))
         parts.append(
             got.agg(F.count(F.lit(1)).alias("rows"))
-            .crossJoin(mismatched.agg(F.count(F.lit(1)).alias("mismatched")))
+            .crossJoin(mismatched)
             .select(F.lit(source).alias("source"), "rows", "mismatched")
         )
     out = parts[0]

@@ -60,6 +60,19 @@ def test_csv_round_trip_keeps_every_value(spark, tmp_path):
     assert report == {"activity": (4, 0), "members": (2, 0)}
 
 
+def test_round_trip_report_counts_differences_without_moving_payloads(spark, capsys):
+    # Made-up rows: a lost copy, a value that moved to the next column and a changed payload.
+    ts = dt.datetime(2025, 3, 3)
+    same = (1, 10, "transaction", ts, "{'amount': 1.5}", ts)
+    want = spark.createDataFrame([same, same, (2, 11, "x", ts, None, ts), (3, 12, None, ts, "y", ts)], ACTIVITY)
+    got = spark.createDataFrame([same, (2, 11, None, ts, "x", ts), (3, 12, None, ts, "z", ts)], ACTIVITY)
+    report = csv_exports.round_trip_report({"activity": got}, {"activity": want})
+    assert [(r["rows"], r["mismatched"]) for r in report.collect()] == [(3, 5)]
+    report.explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning" in line]
+    assert shuffles and not any("value#" in line for line in shuffles)
+
+
 def test_marts_replace_whole_and_keep_last_good_run(spark, sf001, tmp_path):
     root = str(tmp_path / "marts")
     first = {r["mart"]: r["rows"] for r in marts.write_marts(spark, sf001, root, run_id="20250101T000000000000-a").collect()}
