@@ -7,6 +7,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 import zstandard
 from made_up import frame, sentence
@@ -151,3 +152,13 @@ def test_ends_of_texts_without_frequent_words_count_once(spark):
     for row in language_model.score_texts(docs, "learn").collect():
         words = [*(texts[row["doc_id"]] or "").split(), None]
         assert row["base_score"] == pytest.approx(sum(math.log10((seen[word] + 0.1) / scale) for word in words))
+
+
+def test_spelling_and_weights_are_fitted_to_every_word(spark):
+    words = spark.createDataFrame([(0, "abc", 300_000), (1, "de", 500_000)], "group long, word string, n long")
+    assert language_model._learned(words).seen.sum() == 6 * (4 * 300_000 + 3 * 500_000)
+
+    n = 150_000
+    chance = np.random.default_rng(1).random((5, n))
+    explained = language_model._words_explained(chance, np.ones((4, n), bool), np.arange(n) % 7)
+    assert explained.sum() == pytest.approx(n)
