@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loyalflow.functions.timeline import carry_forward, running_totals
+from loyalflow.functions.timeline import running_totals
 from loyalflow.operators.attribution import hours_between
 from loyalflow.operators.uplift import MONEY
 
@@ -21,18 +21,18 @@ def receipt_features(journeys: DataFrame, events: DataFrame) -> DataFrame:
     work grows with the events, not with receipts times events.
     """
     known = events.where("ts is not null and customer_id is not null")
-    past = known.select("customer_id", "event_id", "offer_id", "ts", "kind", F.col("amount").try_cast(MONEY).alias("amount"), F.lit(True).alias("is_event"))
+    past = known.select("customer_id", "offer_id", "ts", "kind", F.col("amount").try_cast(MONEY).alias("amount"), F.lit(True).alias("is_event"))
     timed = journeys.where("received_at is not null").select("customer_id", "event_id", "offer_id", "received_at", F.lit(False).alias("is_event"))
     now = timed.withColumnRenamed("received_at", "ts").withColumn("is_now", F.lit(True))
     earlier = now.withColumns({"ts": F.col("ts") - F.make_dt_interval(days=F.lit(SPEND_DAYS)), "is_now": F.lit(False)})
 
-    # At equal times receipts come first, so that they see nothing of that moment.
-    ties = [F.col("is_event"), F.col("event_id"), F.col("is_now")]
+    # At equal times receipts come first, so that they see nothing of that moment. No other order matters.
+    ties = [F.col("is_event")]
     sale = F.col("kind") == "transaction"
     counts = {name: F.when(F.col("kind") == kind, 1) for name, kind in KINDS.items()}
     rows = past.unionByName(now.unionByName(earlier), allowMissingColumns=True)
-    rows = carry_forward(rows, ["customer_id"], "ts", ties, {"last_sale": F.when(sale, F.col("ts"))})
-    rows = running_totals(rows, ["customer_id"], "ts", ties, {**counts, "spend": F.when(sale, F.col("amount"))}).where("not is_event")
+    sums = {**counts, "spend": F.when(sale, F.col("amount"))}
+    rows = running_totals(rows, ["customer_id"], "ts", ties, sums, {"last_sale": F.when(sale, F.col("ts"))}).where("not is_event")
     at_receipt = [F.max(F.when(F.col("is_now"), F.col(name))).alias(name) for name in (*KINDS, "last_sale")]
     spend = F.sum(F.when(F.col("is_now"), F.col("spend")).otherwise(-F.col("spend"))).cast("double")
     features = rows.groupBy("event_id").agg(*at_receipt, spend.alias("spend_30_days"))

@@ -7,6 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from loyalflow.functions import timeline
 from loyalflow.functions.timeline import carry_forward
 from loyalflow.operators import attribution
 
@@ -74,3 +75,19 @@ def test_no_receipts_credit_nothing(spark):
     promotions = spark.createDataFrame([], "offer_id long, offer_type string, duration int")
     rows = attribution.revenue_attribution(events, attribution.ordered_offer_journey(events, promotions)).collect()
     assert [tuple(row) for row in rows] == [(1, 1, START, 2.0, None, None, None)]
+
+
+def test_busy_keys_are_cut_into_slices_and_others_move_whole(spark, monkeypatch):
+    chosen = random.Random(8)
+    rows = [(k, chosen.choice([1, 1, 1, 1, 2, 3, 4, 5]), dt.datetime(2025, 3, 3) + dt.timedelta(minutes=chosen.randrange(600)), k % 7) for k in range(200)]
+    log = spark.createDataFrame(rows, "id long, card long, ts timestamp_ntz, n long")
+    value, ties = F.when(F.col("n") > 3, F.col("n")), [F.col("id")]
+    monkeypatch.setattr(timeline, "BUSY", 60)
+    slices = timeline._sliced(log, ["card"], "ts", {}).groupBy("card").agg(F.count_distinct("_slice").alias("n")).collect()
+    assert {row["card"]: row["n"] for row in slices} == {1: 10, 2: 1, 3: 1, 4: 1, 5: 1}
+    totals = timeline.running_totals(log, ["card"], "ts", ties, {"total": value}, {"most": value})
+    carried = timeline.carry_forward(totals, ["card"], "ts", ties, {"last": value}).collect()
+    assert len(carried) == len(rows)
+    for row in carried:
+        so_far = [n for k, card, ts, n in sorted(rows, key=lambda r: (r[2], r[0])) if card == row["card"] and (ts, k) <= (row["ts"], row["id"]) and n > 3]
+        assert (row["total"], row["most"], row["last"]) == (sum(so_far), max(so_far, default=None), so_far[-1] if so_far else None)
