@@ -3,13 +3,12 @@
 A selection is (offer_type, gender, age_group, channel), each a value or ``All``. The
 dashboard recomputes one cohort per click; here all cells come out of one plan:
 
-1. Journey rows are reduced to one row per (offer_type, channel flags, customer) with
-   delivery, view and completion counts (map-side partial sums).
-2. Each reduced row is expanded to the offer-type and channel cells it belongs to, at most
-   2 x 5 = 10, and summed per cell and customer, so a customer counts once per cell.
-3. Per-card purchase totals (one row per card, aggregated before the join) are joined by
-   customer, and each cell is summed by gender and age band.
-4. A customer has one gender and one age band, so the ``All`` cells of these two are sums of
+1. Deliveries, views and completions are counted by offer type, channel flags, gender and age
+   band, and these few rows are expanded to the cells they belong to.
+2. Each customer is reduced to the set of kinds of offers received, with the purchase totals of
+   their card. Customers with equal sets, gender and age band are added up, and only these sums are
+   expanded to cells, so a customer counts once per cell.
+3. A customer has one gender and one age band, so the ``All`` cells of these two are sums of
    the few hundred rows that are left.
 
 Offer types and channels are not additive: a customer sits in several offer-type and channel cells, and
@@ -29,12 +28,12 @@ from loyalflow.operators.performance import JOURNEY_PREFIX_SQL
 CUBE_KEYS = ("offer_type", "gender", "age_group", "channel")
 
 
-def _channels_or_all() -> Column:
-    named = [
-        F.when(F.coalesce(F.col(flag), F.lit(False)), F.lit(name))
-        for name, flag in vocab.CHANNEL_FLAG.items()
-    ]
-    return F.array_compact(F.array(F.lit(vocab.ALL), *named))
+def _cells(offer: Column) -> Column:
+    """The (offer_type, channel) cells that an offer belongs to, at most 2 x 5."""
+    named = [F.when(offer[flag], F.lit(name)) for name, flag in vocab.CHANNEL_FLAG.items()]
+    channels = F.array_compact(F.array(F.lit(vocab.ALL), *named))
+    of_type = lambda kind: F.transform(channels, lambda channel: F.struct(kind.alias("offer_type"), channel.alias("channel")))
+    return F.when(offer["offer_type"].isNull(), of_type(F.lit(vocab.ALL))).otherwise(F.concat(of_type(F.lit(vocab.ALL)), of_type(offer["offer_type"])))
 
 
 def _rolled_up(cells: DataFrame, key: str, measures: list[str]) -> DataFrame:
@@ -47,31 +46,28 @@ def _rolled_up(cells: DataFrame, key: str, measures: list[str]) -> DataFrame:
 def cohort_cube(journey: DataFrame, purchases: DataFrame, customers: DataFrame) -> DataFrame:
     """KPIs of every selection of offer type, gender, age band and channel.
 
-    A customer can be in several offer types and channels, so rows are expanded to these (ten
-    cells at most) and counted once per customer and cell. Gender and age band are one per
-    customer, so their totals are sums over the few hundred resulting cells.
+    A customer can be in several offer types and channels and counts once in each cell. Gender and
+    age band are one per customer, so their totals are sums over the few hundred resulting cells.
     """
-    flags = list(vocab.CHANNEL_FLAG.values())
-    person = ["gender", "age_group", "customer_id"]
-    reduced = journey.groupBy("offer_type", *person, *flags).agg(
+    offer = F.struct("offer_type", *vocab.CHANNEL_FLAG.values()).alias("offer")
+    person = ["gender", "age_group"]
+    outcomes = journey.groupBy(*person, offer).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("was_viewed")).alias("viewed"),
         F.count_if(F.col("was_completed")).alias("completed"),
     )
-    types = F.array_compact(F.array(F.col("offer_type"), F.lit(vocab.ALL)))
-    expanded = reduced.withColumn("offer_type", F.explode(types)).withColumn("channel", F.explode(_channels_or_all()))
-    per_customer = expanded.groupBy("offer_type", "channel", *person).agg(
-        F.sum("rows").alias("rows"),
-        F.sum("viewed").alias("viewed"),
-        F.sum("completed").alias("completed"),
+    received = journey.groupBy(*person, "customer_id").agg(F.sort_array(F.collect_set(offer)).alias("offers"))
+    spent = {"revenue": "total_spend", "amounts": "num_transactions", "transactions": "purchase_rows"}
+    reached = received.join(spend_totals(purchases), "customer_id", "left").groupBy(*person, "offers").agg(
+        F.count(F.lit(1)).alias("customers_reached"), *(F.sum(c).alias(name) for name, c in spent.items())
     )
-    with_spend = per_customer.join(spend_totals(purchases), "customer_id", "left")
-    sums = {
-        "rows": "rows", "viewed": "viewed", "completed": "completed",
-        "revenue": "total_spend", "amounts": "num_transactions", "transactions": "purchase_rows",
-    }
-    cells = with_spend.groupBy(*CUBE_KEYS).agg(
-        F.count(F.lit(1)).alias("customers_reached"), *(F.sum(c).alias(name) for name, c in sums.items())
+    parts = [
+        outcomes.withColumn("cell", F.explode(_cells(F.col("offer")))).drop("offer"),
+        reached.withColumn("cell", F.explode(F.array_distinct(F.flatten(F.transform("offers", _cells))))).drop("offers"),
+    ]
+    sums = ["rows", "viewed", "completed", *spent]
+    cells = parts[0].unionByName(parts[1], allowMissingColumns=True).select("*", "cell.*").groupBy(*CUBE_KEYS).agg(
+        *(F.sum(name).alias(name) for name in ("customers_reached", *sums))
     )
     for key in ("gender", "age_group"):
         cells = _rolled_up(cells, key, ["customers_reached", *sums])

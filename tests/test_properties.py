@@ -3,6 +3,7 @@ card holding a third of all rows changes nothing but the load."""
 
 from __future__ import annotations
 
+import re
 from decimal import Decimal
 
 import pytest
@@ -106,3 +107,17 @@ def test_hot_card_with_a_third_of_rows(spark):
     assert row["completion_rate"] == pytest.approx(100 * d["was_completed"].mean())
     totals = {r["customer_id"]: r["total_spend"] for r in spend.spend_totals(purchases).collect()}
     assert totals[1] == sum(p[p["customer_id"] == 1]["amount"])
+
+
+def test_cube_expands_sums_and_not_customers(spark):
+    flags = [f"channel_{name}" for name in ("email", "mobile", "web", "social")]
+    columns = "customer_id long, offer_type string, gender string, age_group string, was_viewed boolean, was_completed boolean, "
+    rows = [(k, "bogo", "F", "18-24", True, False, True, True, False, None) for k in (1, 1, 2)]
+    journey = spark.createDataFrame(rows, columns + ", ".join(f"{flag} boolean" for flag in flags))
+    purchases = spark.createDataFrame([(1, 5)], "customer_id long, amount int").withColumn("amount", F.col("amount").cast("decimal(12,2)"))
+    cells = cube.cohort_cube(journey, purchases, journey.select("customer_id").distinct())
+    grouped = re.findall(r"Aggregate \[([^\]]*)\]", cells._jdf.queryExecution().optimizedPlan().toString())
+    assert not [keys for keys in grouped if "customer_id#" in keys and re.search(r"\bchannel#", keys)]
+    found = {(row["offer_type"], row["gender"], row["age_group"], row["channel"]): row for row in cells.collect()}
+    assert len(found) == 2 * 2 * 2 * 3
+    assert {(row["customers_reached"], row["revenue"], row["transactions"]) for row in found.values()} == {(2, 5.0, 1)}
