@@ -80,13 +80,18 @@ def start_journey_upsert(
     receipt, and a repeated event changes nothing. The stream needs no state.
     """
     raw = read_event_stream(spark, source_dir, max_files_per_trigger)
-    offer_events = parse_events(raw.where(F.col("event").isin(*OFFER_EVENTS)))
+    parsed = parse_events(raw.where(F.col("event").isin(*OFFER_EVENTS)))
+    offer_events = parsed.select("event_id", "customer_id", "event", "ts", "offer_id")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        receipts = batch.where(F.col("event") == "offer received")
-        write_batch(receipts.select("event_id", "customer_id", "offer_id", F.col("ts").alias("received_at")), f"{out_dir}/receipts", batch_id)
-        outcomes = batch.where((F.col("event") != "offer received") & F.col("offer_id").isNotNull())
-        write_batch(_outcomes(outcomes, F.col("event") == "offer viewed", F.col("event") == "offer completed"), f"{out_dir}/outcomes", batch_id)
+        batch.persist()  # two tables are written from it, and its payloads take long to parse
+        try:
+            receipts = batch.where(F.col("event") == "offer received")
+            write_batch(receipts.select("event_id", "customer_id", "offer_id", F.col("ts").alias("received_at")), f"{out_dir}/receipts", batch_id)
+            outcomes = batch.where((F.col("event") != "offer received") & F.col("offer_id").isNotNull())
+            write_batch(_outcomes(outcomes, F.col("event") == "offer viewed", F.col("event") == "offer completed"), f"{out_dir}/outcomes", batch_id)
+        finally:
+            batch.unpersist()
 
     return _start(offer_events, "append", checkpoint_dir, available_now, processing_time).foreachBatch(write).start()
 

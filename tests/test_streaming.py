@@ -92,6 +92,14 @@ def test_journey_upsert(spark, tmp_path, log):
     assert flags[8] == (False, False)
 
 
+def test_journey_upsert_reads_each_event_once(spark, tmp_path):
+    source = str(tmp_path / "source")
+    _land(spark, [row for row in FIRST_ARRIVAL if row[2] in jobs.OFFER_EVENTS], ACTIVITY, source)
+    query = jobs.start_journey_upsert(spark, source, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    query.awaitTermination()
+    assert sum(batch["numInputRows"] for batch in query.recentProgress) == 4
+
+
 def test_weekly_revenue(spark, tmp_path, log):
     out = _run_twice(spark, tmp_path, jobs.start_weekly_revenue, FIRST_ARRIVAL, SECOND_ARRIVAL, ACTIVITY)
     got = jobs.read_weekly_revenue(spark, out)
