@@ -13,8 +13,10 @@ from __future__ import annotations
 import json
 import os
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -37,6 +39,8 @@ PIECES_PER_TASK = 200_000
 
 #: Words that need no regular expression to be split: letters, then a full stop or comma.
 SIMPLE = r"^[a-zß-öø-ÿ]+[.,]?$"
+KEPT_WORDS = 1 << 19
+WORDS_TOGETHER = 1 << 14
 
 
 class WordEncoder:
@@ -44,6 +48,9 @@ class WordEncoder:
 
     A definition that lower-cases text and splits it into runs of letters, digits and marks spends
     most of its time on that. Simple words then go to a copy of it without these steps.
+
+    Merging letters into tokens takes longest, and texts share many words, so the ids of up to
+    ``KEPT_WORDS`` words are kept for the next call.
     """
 
     def __init__(self, definition: str) -> None:
@@ -51,6 +58,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.full, self.simple = Tokenizer.from_str(definition), None
+        self.known: dict[str, bytes] = {}
         parts = json.loads(definition)
         normalizers = [x["type"] for x in (parts["normalizer"] or {}).get("normalizers", [])]
         steps = (parts["pre_tokenizer"] or {}).get("pretokenizers", [])
@@ -59,22 +67,33 @@ class WordEncoder:
             parts |= {"normalizer": None, "pre_tokenizer": {"type": "Sequence", "pretokenizers": [marks, steps[1]]}}
             self.simple = Tokenizer.from_str(json.dumps(parts))
 
-    def __call__(self, words: pa.Array) -> list[list[int]]:
+    def __call__(self, words: pa.Array) -> list[bytes]:
+        """The ids of each word as 32-bit numbers."""
         if self.simple is None:
-            return self._encode(self.full, words)
+            return self._ids(words.to_pylist())
         # Special tokens are told by their exact letters, so words that may hold one stay as they are.
         lower = pc.if_else(pc.match_substring(words, "<"), words, pc.ascii_lower(words)).dictionary_encode()
-        simple = pc.match_substring_regex(lower.dictionary, SIMPLE)
-        ids = np.empty(len(lower.dictionary), object)
-        for tokenizer, chosen in ((self.simple, simple), (self.full, pc.invert(simple))):
-            at = np.flatnonzero(chosen.to_numpy(zero_copy_only=False))
-            for place, found in zip(at, self._encode(tokenizer, lower.dictionary.filter(chosen))):
-                ids[place] = found
+        ids = np.array([*self._ids(lower.dictionary.to_pylist()), None], object)
         return ids[lower.indices.to_numpy()].tolist()
 
-    @staticmethod
-    def _encode(tokenizer, words: pa.Array) -> list[list[int]]:
-        return [x.ids for x in tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
+    def _ids(self, words: list[str]) -> list[bytes]:
+        new = pa.array([word for word in words if word not in self.known], pa.string())
+        if len(self.known) + len(new) > KEPT_WORDS:
+            self.known = {}
+            new = pa.array(words, pa.string())
+        simple = pc.match_substring_regex(new, SIMPLE) if self.simple else pa.array(np.zeros(len(new), bool))
+        for tokenizer, chosen in ((self.simple, new.filter(simple)), (self.full, new.filter(pc.invert(simple)))):
+            for first in range(0, len(chosen), WORDS_TOGETHER):
+                part = chosen.slice(first, WORDS_TOGETHER).to_pylist()
+                found = tokenizer.encode_batch_fast(part, add_special_tokens=False)
+                self.known.update((word, array("I", x.ids).tobytes()) for word, x in zip(part, found))
+        return [self.known[word] for word in words]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """The encoder of a definition, which a Python worker keeps for its next tasks."""
+    return WordEncoder(definition)
 
 
 class BestFit:
@@ -124,12 +143,12 @@ def tokenise(documents: DataFrame, tokenizer_file: str, key: str, text: str, cap
     docs = documents.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordEncoder(definition)
+        encode = word_encoder(definition)
         for block in blocks(batches, "text"):
             words = split_words(block.column("text"))
             found = encode(words.vocabulary)
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            flat = np.fromiter((x for ids in found for x in ids), np.uint32, int(sizes.sum()))
+            sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+            flat = np.frombuffer(b"".join(found), np.uint32)
             before = np.concatenate([[0], np.cumsum(sizes[words.code])])[words.starts]
             ids = np.insert(gather(flat, sizes, words.code), before[1:], end).astype("<u4")
             total = np.diff(before) + 1

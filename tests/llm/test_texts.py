@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import re
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -120,6 +121,18 @@ def test_packed_ids_are_those_of_the_whole_text(spark, tokenizers):
     assert len(sequences) <= 1.1 * sum(row["length"] for row in rows) / 256 + 1
 
 
+def test_words_are_encoded_once(tokenizers, monkeypatch):
+    encode = packing.WordEncoder((Path(tokenizers) / "word_bpe_49k.json").read_text(encoding="utf-8"))
+    words = pa.array(["some", "Words,", "x1", "some<"])
+    ids = encode(words)
+    with monkeypatch.context() as patch:
+        patch.setattr(encode, "full", object())
+        patch.setattr(encode, "simple", object())
+        assert encode(words) == ids
+    monkeypatch.setattr(packing, "KEPT_WORDS", 2)
+    assert encode(pa.array(["other", "some"]))[1] == ids[0] and len(encode.known) == 2
+
+
 def test_few_open_sequences_close_the_fullest_first():
     packer = packing.BestFit(capacity=10, limit=2)
     assert [packer.place(n) for n in (4, 7, 8)] == [(0, 0), (1, 0), (2, 0)]  # the third closes itself
