@@ -10,7 +10,7 @@ meets one pivot of fitting size, and links found are confirmed on the full sets.
 round the pivot comes from the bucket's largest component and meets only members outside it, and
 rounds go on until one of all tables finds no link. Similar documents share many tables (about a
 quarter at the least similarity), hence many pivots. Each round links whole components of the
-rounds before.
+rounds before. No pair is confirmed twice, and only the sets of new pairs are moved.
 """
 
 from __future__ import annotations
@@ -32,8 +32,8 @@ SHINGLE = 5
 SIMILARITY = 80  # percent
 HALF_KEYS = 14
 HASHES_PER_HALF = 3
-#: The first round takes one in so many tables, which link most near copies; later rounds take all.
-FIRST_TABLES = 8
+#: The first rounds take one in so many buckets, which link most near copies; later rounds take all.
+FIRST_BUCKETS = (32, 4)
 
 
 def _shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -112,7 +112,7 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _shared_keys(sketches: DataFrame, keep: Scratch) -> DataFrame:
-    """(bucket, class, n) for each pair of half keys that several classes have."""
+    """(bucket, class, n, count) for each pair of half keys that several classes have; they are ``count``."""
     halves = sketches.where("class is not null").select("class", "n_shingles", F.posexplode("halves").alias("place", "half"))
     digest = F.xxhash64("class")
     repeated = halves.groupBy("place", "half").agg(F.min(digest).alias("a"), F.max(digest).alias("b")).where("a != b").select("place", "half")
@@ -127,7 +127,7 @@ def _shared_keys(sketches: DataFrame, keep: Scratch) -> DataFrame:
         .select("class", "n", F.xxhash64("i", "j", "x", "y").alias("bucket"))
     )
     keys = keep(keys, "keys")
-    shared = keep(keys.groupBy("bucket").count().where("count > 1").select("bucket"), "shared_keys")
+    shared = keep(keys.groupBy("bucket").count().where("count > 1"), "shared_keys")
     return keep(keys.join(shared, "bucket"), "buckets")
 
 
@@ -145,15 +145,21 @@ def _sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     return sets.join(wanted.select("class"), "class", "left_semi").groupBy("class").agg(F.first("shingles").alias("shingles"))
 
 
-def _candidates(buckets: DataFrame, components: DataFrame | None, turn: int, percent: int, keep: Scratch) -> DataFrame:
+def _candidates(
+    buckets: DataFrame, components: DataFrame | None, turn: int, percent: int, keep: Scratch
+) -> tuple[DataFrame, DataFrame]:
     """Pairs of each bucket's pivot, another one every turn, with its members in other components.
 
-    Sets of too different sizes can't be similar enough and make no pair.
+    Sets of too different sizes can't be similar enough and make no pair. Also returns the buckets
+    for later turns: once all have taken part, those of two classes or of a single component have
+    no pair left.
     """
+    rest = buckets
+    if turn < len(FIRST_BUCKETS):
+        buckets = buckets.where(F.pmod("bucket", F.lit(FIRST_BUCKETS[turn])) == 0)
+    buckets = buckets.drop("count")
     if components is None:
         members = buckets.withColumn("component", F.col("class"))
-        if turn == 0:
-            members = members.where(F.pmod("bucket", F.lit(FIRST_TABLES)) == 0)
         order = F.xxhash64("class", F.lit(turn))
     else:
         # The least class of a component belongs to it without being listed.
@@ -162,18 +168,25 @@ def _candidates(buckets: DataFrame, components: DataFrame | None, turn: int, per
         found = keep(found.union(sizes.select(F.col("component").alias("class"), "component", "count")), "component_sizes")
         members = keep(buckets.join(found, "class", "left").withColumn("component", F.coalesce("component", "class")), "members")
         order = F.struct(-F.coalesce("count", F.lit(0)), F.xxhash64("bucket", "class", F.lit(turn)))
-    pivots = members.groupBy("bucket").agg(F.min(F.struct(order.alias("o"), "class", "component", "n")).alias("p"))
-    return (
-        members.join(keep(pivots, "pivots"), "bucket")
+    pivot = F.min(F.struct(order.alias("o"), "class", "component", "n"))
+    pivots = members.groupBy("bucket").agg(pivot.alias("p"), F.min("component").alias("least"), F.max("component").alias("most"))
+    pivots = keep(pivots.where("least != most").select("bucket", "p"), "pivots")
+    if turn == len(FIRST_BUCKETS):
+        rest = keep(rest.where("count > 2").join(pivots, "bucket", "left_semi"), "open_buckets")
+    pairs = (
+        members.join(pivots, "bucket")
         .where(F.col("component") != F.col("p.component"))
         .where(100 * F.least("n", "p.n") >= percent * F.greatest("n", "p.n"))
         .select(F.least("class", "p.class").alias("a"), F.greatest("class", "p.class").alias("b"))
         .distinct()
     )
+    return pairs, rest
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int, keep: Scratch) -> DataFrame:
     """The pairs whose full sets are similar enough."""
+    wanted = keep(pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct(), "classes_of_pairs")
+    sets = sets.join(wanted, "class", "left_semi")
     left, right = (sets.select(F.col("class").alias(x), F.col("shingles").alias(f"s{x}")) for x in "ab")
     joined = pairs.join(left, "a").join(right, "b")
     shared = F.size(F.array_intersect("sa", "sb"))
@@ -209,12 +222,15 @@ def group_near_duplicates(
     wanted = keep(classes.join(buckets.select("class").distinct(), "class", "left_semi"), "candidate_classes")
     sets = keep(_sets(docs, wanted, shingle), "shingle_sets")
 
-    components = None
+    components = tried = None
     for turn in count():
-        found = keep(_confirmed(_candidates(buckets, components, turn, percent, keep), sets, percent), "confirmed")
+        pairs, buckets = _candidates(buckets, components, turn, percent, keep)
+        pairs = keep(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
+        tried = pairs if tried is None else tried.union(pairs)
+        found = keep(_confirmed(pairs, sets, percent, keep), "confirmed")
         if not found.isEmpty():
             components = _joined(components, found, keep)
-        elif turn:
+        elif turn >= len(FIRST_BUCKETS):
             break
 
     least = classes.select("class", F.col("key").alias("least"))

@@ -91,6 +91,24 @@ def test_near_duplicates_equal_exact_links(spark):
     assert [row["n_shingles"] for row in rows] == [len(x) for x in sets]
 
 
+def test_near_duplicates_confirm_each_pair_once(spark, monkeypatch):
+    chosen, texts, seen = random.Random(1), [], []
+    for k in range(30):
+        copy = sentence(k % 3, 120).split()
+        for _ in range(chosen.randint(0, 12)):
+            copy[chosen.randrange(len(copy))] = f"changed{k}"
+        texts.append(" ".join(copy))
+    confirmed = near_duplicates._confirmed
+
+    def watched(pairs, *others):
+        seen.extend((bytes(row["a"]), bytes(row["b"])) for row in pairs.collect())
+        return confirmed(pairs, *others)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", watched)
+    near_duplicates.group_near_duplicates(frame(spark, texts)).count()
+    assert seen and len(seen) == len(set(seen))
+
+
 @pytest.mark.parametrize("one_task", [0, 1000])
 def test_components_of_a_chain_and_a_star(spark, monkeypatch, one_task):
     monkeypatch.setattr(components, "ONE_TASK", one_task)
